@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.sources.text import csv_fields, exact_count
+from panelspark.sources.text import csv_fields, field_count
 
 # The header line of an exported panel file.
 EXPORT_HEADER = (
@@ -62,7 +62,7 @@ def decode_payloads(payloads: DataFrame, id_col: str = "payload_id", body: str =
     exploded = staged.select("payload_id", F.posexplode_outer(data).alias("_pos", "_line"))
     parsed = csv_fields(F.col("_line"), n)
     withp = exploded.select("payload_id", "_pos", "_line", parsed.alias("_p"))
-    keep = F.col("_line").isNull() | exact_count(F.col("_p"), n)
+    keep = F.col("_line").isNull() | (field_count(F.col("_line")) == n)
     cols = []
     for i, name in enumerate(EXPORT_HEADER):
         raw = F.col(f"_p.f{i}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.audit import first_failed_rule
-from panelspark.sources.text import blank_to_null, csv_fields, digits_only, exact_count, strip_line_end
+from panelspark.sources.text import blank_to_null, csv_fields, digits_only, field_count, strip_line_end
 from panelspark.spec import COUNTS, LEGACY, REVISED
 
 # The header of a revision file: the field names in file order.
@@ -57,10 +57,12 @@ def classify_release_lines(lines: DataFrame) -> DataFrame:
     rows = lines.dropDuplicates(["file_name", "line_no"])
     text = strip_line_end(F.col("line"))
     parsed = csv_fields(text, n)
-    staged = rows.select("file_name", "line_no", "released_at", "line", text.alias("_text"), parsed.alias("_p"))
+    staged = rows.select(
+        "file_name", "line_no", "released_at", "line", text.alias("_text"), parsed.alias("_p"), field_count(text).alias("_n")
+    )
     staged = staged.filter(F.trim("_text") != "")
     header = F.array(*[F.lower(F.trim(F.col(f"_p.f{i}"))) for i in range(n)])
-    staged = staged.filter(~(exact_count(F.col("_p"), n) & (header == F.array(*[F.lit(h) for h in RELEASE_HEADER]))))
+    staged = staged.filter(~((F.col("_n") == n) & (header == F.array(*[F.lit(h) for h in RELEASE_HEADER]))))
     fields = {name: blank_to_null(F.col(f"_p.f{i}")) for i, name in enumerate(RELEASE_HEADER)}
     bad_number = F.lit(False)
     for c in NUMBERS:
@@ -68,7 +70,7 @@ def classify_release_lines(lines: DataFrame) -> DataFrame:
     year_ok = digits_only(fields["year"]) & fields["year"].try_cast("int").between(1979, 2020)
     reason = first_failed_rule(
         [
-            ("field_count", ~exact_count(F.col("_p"), n)),
+            ("field_count", F.col("_n") != n),
             ("bad_year", ~F.coalesce(year_ok, F.lit(False))),
             ("missing_area_code", fields["area_code"].isNull()),
             ("bad_number", bad_number),

@@ -1,9 +1,8 @@
 """Splitting delivered CSV text into fields inside the JVM.
 
-``from_csv`` parses RFC 4180 quoting (doubled quotes, quoted commas). Parsing
-into one more column than expected tells an exact field count apart from a
-short or long line, and a NULL marker that never occurs in data keeps an empty
-field ("") distinct from a missing one (NULL).
+``from_csv`` parses RFC 4180 quoting (doubled quotes, quoted commas). The field
+count is taken separately: with every quoted span removed, the remaining commas
+are exactly the field separators.
 """
 
 from __future__ import annotations
@@ -11,25 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A value no delivered text contains, used as from_csv's NULL marker so that
-# only fields missing from the line come back NULL.
-_NEVER = "\u0001\u0002"
-
-_OPTIONS = {"quote": '"', "escape": '"', "nullValue": _NEVER, "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_fields(line: Column, n: int) -> Column:
-    """Parses a CSV line into a struct of ``n + 1`` string fields ``f0..fn``.
-
-    The line has exactly ``n`` fields when ``f{n-1}`` is non-NULL and ``f{n}``
-    is NULL.
-    """
-    schema = ", ".join(f"f{i} STRING" for i in range(n + 1))
+    """Parses a CSV line into a struct of ``n`` string fields ``f0..f{n-1}``."""
+    schema = ", ".join(f"f{i} STRING" for i in range(n))
     return F.from_csv(line, schema, _OPTIONS)
 
 
-def exact_count(parsed: Column, n: int) -> Column:
-    return parsed[f"f{n - 1}"].isNotNull() & parsed[f"f{n}"].isNull()
+def field_count(line: Column) -> Column:
+    """Number of CSV fields in a line, quoted commas not counted."""
+    return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -44,4 +36,4 @@ def digits_only(c: Column) -> Column:
 
 def strip_line_end(line: Column) -> Column:
     """Drops one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
