@@ -134,7 +134,9 @@ CLEAN_COLUMNS = (
 # A cleaned row needs the exposure and all eight counts.
 REQUIRED = ("population",) + COUNTS
 
-NEWEST_FIRST = (F.col("loaded_at").desc(), F.col("report_id").desc())
+def newest_first() -> tuple[Column, ...]:
+    """Version order of landed rows: latest arrival, then greatest report id."""
+    return (F.col("loaded_at").desc(), F.col("report_id").desc())
 
 
 def labelled_estimates(raw: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def clean_estimates(raw: DataFrame) -> DataFrame:
     latest = latest_version(
         labelled_estimates(raw).select(*CLEAN_COLUMNS, "loaded_at", "report_id"),
         keys=("area_code", "year"),
-        order=NEWEST_FIRST,
+        order=newest_first(),
         cluster_by=("area_code",),
     )
     return drop_incomplete(latest, REQUIRED).select(*CLEAN_COLUMNS)

@@ -58,6 +58,10 @@ def pivot_values(
     values: Sequence[str],
     value: str,
 ) -> DataFrame:
-    """One row per ``keys`` with one column per value of ``column`` (given, not discovered)."""
-    aggs = [F.max(F.when(F.col(column) == v, F.col(value))).alias(v) for v in values]
-    return long.groupBy(*keys).agg(*aggs)
+    """One row per ``keys`` with one column per value of ``column``.
+
+    The values are given, so Spark skips the extra job that would discover
+    them; with many values it plans a single pivot aggregate rather than one
+    aggregate per column.
+    """
+    return long.groupBy(*keys).pivot(column, list(values)).agg(F.first(value, ignorenulls=True))

@@ -23,13 +23,14 @@ MERGED_COLUMNS = (
 # Winner order among candidates of one key: newest version first; on equal
 # times a release beats a landed estimate, then the greater line number, then
 # the greater file name (releases) or report id (estimates).
-WINNER_ORDER: tuple[Column, ...] = (
-    F.col("version_at").desc(),
-    F.col("_origin_rank").desc(),
-    F.col("_line_no").desc(),
-    F.col("_file_name").desc(),
-    F.col("_report_id").desc(),
-)
+def winner_order() -> tuple[Column, ...]:
+    return (
+        F.col("version_at").desc(),
+        F.col("_origin_rank").desc(),
+        F.col("_line_no").desc(),
+        F.col("_file_name").desc(),
+        F.col("_report_id").desc(),
+    )
 
 
 def estimate_candidates(raw: DataFrame) -> DataFrame:
@@ -61,5 +62,5 @@ def release_candidates(valid: DataFrame) -> DataFrame:
 
 def merge_latest(candidates: DataFrame) -> DataFrame:
     """One row per (year, area_code): the winning candidate's values."""
-    won = latest_version(candidates, keys=("year", "area_code"), order=WINNER_ORDER)
+    won = latest_version(candidates, keys=("year", "area_code"), order=winner_order())
     return won.select(*MERGED_COLUMNS)

@@ -48,3 +48,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return _join(checkpoint_root(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df, *parts: str):
+    """Writes ``df`` as a Parquet table under the output root (replacing it) and
+    returns the table. Later steps read the written rows instead of recomputing
+    the plan, and the table outlives the executors that computed it."""
+    path = output_path(df.sparkSession, *parts)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
