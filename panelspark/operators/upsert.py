@@ -64,3 +64,16 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
     """One row per (year, area_code): the winning candidate's values."""
     won = latest_version(candidates, keys=("year", "area_code"), order=winner_order())
     return won.select(*MERGED_COLUMNS)
+
+
+def merge_newest(candidates: DataFrame) -> DataFrame:
+    """The same winner as ``merge_latest`` as one aggregation per key.
+
+    ``max`` over a struct led by the winner order is a plain aggregate, so it
+    also runs as a streaming aggregation whose state is one row per key.
+    """
+    order = ["version_at", "_origin_rank", "_line_no", "_file_name", "_report_id"]
+    values = [c for c in MERGED_COLUMNS if c not in ("year", "area_code", "version_at")]
+    best = F.max(F.struct(*order, *values)).alias("v")
+    out = candidates.groupBy("year", "area_code").agg(best)
+    return out.select("year", "area_code", *[F.col(f"v.{c}").alias(c) for c in MERGED_COLUMNS if c not in ("year", "area_code")]).select(*MERGED_COLUMNS)

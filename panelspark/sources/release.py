@@ -45,16 +45,18 @@ RELEASE_COLUMNS = (
 )
 
 
-def classify_release_lines(lines: DataFrame) -> DataFrame:
+def classify_release_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parses every line of every file once; blank and header lines are dropped.
 
     Output: ``file_name, line_no, released_at, line``, the typed fields, and
     ``reason`` (NULL for a valid line, else the first check it fails:
     field_count, bad_year, missing_area_code, bad_number). A line delivered
-    twice under the same file and number counts once.
+    twice under the same file and number counts once; ``dedupe=False`` leaves
+    the copies in (a stream, where copies cannot change a merge result and
+    de-duplicating would keep every line ever seen in state).
     """
     n = len(RELEASE_HEADER)
-    rows = lines.dropDuplicates(["file_name", "line_no"])
+    rows = lines.dropDuplicates(["file_name", "line_no"]) if dedupe else lines
     text = strip_line_end(F.col("line"))
     parsed = csv_fields(text, n)
     staged = rows.select(
