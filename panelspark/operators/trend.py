@@ -1,98 +1,167 @@
 """Per-series statistics over time: trends, changes, moving averages,
-volatility and per-decade means, all on the long form of the rates.
+volatility and per-decade means.
 
-Series are short (one value per period) and the long form stays partitioned by
-entity, so every window here is bounded by the number of periods and needs no
-shuffle beyond the one that placed the entity's rows together.
+The input is the wide panel (one row per entity and period, one column per
+measure), already hash-partitioned by entity after cleaning. Every statistic
+is an aggregate or window keyed by the entity alone, computed for all measures
+at once, so Spark reuses that partitioning and adds no shuffle; only the small
+per-series result is unpivoted to one row per (entity, measure).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.exprs import ratio
 
 
-def rate_trend(long: DataFrame, keys: Sequence[str], period: str = "year", value: str = "value") -> DataFrame:
-    """First and last value, change, count and least-squares slope per series.
-
-    Over non-NULL values only; the slope is NULL with fewer than two points.
-    """
-    pts = long.filter(F.col(value).isNotNull())
-    agg = pts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.min(period).alias("first_year"),
-        F.min_by(value, period).alias("first_rate"),
-        F.max(period).alias("last_year"),
-        F.max_by(value, period).alias("last_rate"),
-        F.regr_slope(F.col(value), F.col(period).cast("double")).alias("slope"),
-    )
-    return agg.select(
-        *keys,
-        "n_years",
-        F.col("first_year").cast("int").alias("first_year"),
-        "first_rate",
-        F.col("last_year").cast("int").alias("last_year"),
-        "last_rate",
-        (F.col("last_rate") - F.col("first_rate")).alias("change"),
-        F.when(F.col("n_years") >= 2, F.col("slope")).alias("slope"),
+def _long(df: DataFrame, keys: Sequence[str], measures: Sequence[str], fields: dict[str, callable]) -> DataFrame:
+    """Unpivots per-measure expressions to (keys..., measure, field...) rows."""
+    entries = [F.struct(F.lit(m).alias("measure"), *[fn(m).alias(name) for name, fn in fields.items()]) for m in measures]
+    return df.select(*keys, F.inline(F.array(*entries)))
+
+
+def rate_trend(wide: DataFrame, entity: str, measures: Sequence[str], period: str = "year") -> DataFrame:
+    """Per (entity, measure) over non-NULL values: count, first and last value
+    with their periods, change, and least-squares slope (NULL under two points)."""
+    aggs = []
+    for m in measures:
+        ok = F.col(m).isNotNull()
+        p = F.when(ok, F.col(period))
+        aggs += [
+            F.count(m).alias(f"{m}__n"),
+            F.min(p).alias(f"{m}__fy"),
+            F.min_by(F.col(m), F.when(ok, F.col(period))).alias(f"{m}__fv"),
+            F.max(p).alias(f"{m}__ly"),
+            F.max_by(F.col(m), F.when(ok, F.col(period))).alias(f"{m}__lv"),
+            F.regr_slope(F.col(m), F.col(period).cast("double")).alias(f"{m}__slope"),
+        ]
+    agg = wide.groupBy(entity).agg(*aggs)
+    out = _long(
+        agg,
+        (entity,),
+        measures,
+        {
+            "n_years": lambda m: F.col(f"{m}__n"),
+            "first_year": lambda m: F.col(f"{m}__fy").cast("int"),
+            "first_rate": lambda m: F.col(f"{m}__fv"),
+            "last_year": lambda m: F.col(f"{m}__ly").cast("int"),
+            "last_rate": lambda m: F.col(f"{m}__lv"),
+            "change": lambda m: F.col(f"{m}__lv") - F.col(f"{m}__fv"),
+            "slope": lambda m: F.when(F.col(f"{m}__n") >= 2, F.col(f"{m}__slope")),
+        },
     )
+    return out.filter(F.col("n_years") >= 1)
 
 
-def trend_forecast(long: DataFrame, keys: Sequence[str], at: int, period: str = "year", value: str = "value") -> DataFrame:
-    """Least-squares line of value against period, evaluated at ``at``."""
-    pts = long.filter(F.col(value).isNotNull())
+def trend_forecast(wide: DataFrame, entity: str, measures: Sequence[str], at: int, period: str = "year") -> DataFrame:
+    """Least-squares line of each measure against the period, evaluated at ``at``."""
     x = F.col(period).cast("double")
-    agg = pts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.regr_slope(F.col(value), x).alias("slope"),
-        F.regr_intercept(F.col(value), x).alias("intercept"),
+    aggs = []
+    for m in measures:
+        aggs += [
+            F.count(m).alias(f"{m}__n"),
+            F.regr_slope(F.col(m), x).alias(f"{m}__b"),
+            F.regr_intercept(F.col(m), x).alias(f"{m}__a"),
+        ]
+    agg = wide.groupBy(entity).agg(*aggs)
+    out = _long(
+        agg,
+        (entity,),
+        measures,
+        {
+            "n_years": lambda m: F.col(f"{m}__n"),
+            f"forecast_{at}": lambda m: F.when(F.col(f"{m}__n") >= 2, F.col(f"{m}__a") + F.col(f"{m}__b") * F.lit(float(at))),
+        },
     )
-    forecast = F.when(F.col("n_years") >= 2, F.col("intercept") + F.col("slope") * F.lit(float(at)))
-    return agg.select(*keys, "n_years", forecast.alias(f"forecast_{at}"))
+    return out.filter(F.col("n_years") >= 1)
 
 
-def change_from_previous(long: DataFrame, keys: Sequence[str], period: str = "year", value: str = "value") -> DataFrame:
-    """Value, the value of exactly one period before, and the change."""
-    w = Window.partitionBy(*keys).orderBy(period)
-    prev_p = F.lag(period).over(w)
-    prev_v = F.lag(value).over(w)
-    prev = F.when(prev_p == F.col(period) - 1, prev_v)
-    out = long.select(*keys, period, F.col(value).alias("rate"), prev.alias("prev_rate"))
-    return out.filter(F.col("rate").isNotNull()).withColumn("change", F.col("rate") - F.col("prev_rate"))
-
-
-def moving_average(long: DataFrame, keys: Sequence[str], span: int = 3, period: str = "year", value: str = "value") -> DataFrame:
-    """Mean of the non-NULL values in the ``span`` calendar periods ending at each row."""
-    w = Window.partitionBy(*keys).orderBy(F.col(period)).rangeBetween(-(span - 1), 0)
-    return long.select(
-        *keys,
-        period,
-        F.avg(value).over(w).alias("avg_rate"),
-        F.count(value).over(w).cast("int").alias("n_used"),
+def volatility(wide: DataFrame, entity: str, measures: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation and coefficient of variation per series."""
+    aggs = []
+    for m in measures:
+        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__mean"), F.stddev_samp(m).alias(f"{m}__sd")]
+    agg = wide.groupBy(entity).agg(*aggs)
+
+    def sd(m: str) -> Column:
+        return F.when(F.col(f"{m}__n") >= 2, F.col(f"{m}__sd"))
+
+    out = _long(
+        agg,
+        (entity,),
+        measures,
+        {
+            "n_years": lambda m: F.col(f"{m}__n"),
+            "mean_rate": lambda m: F.col(f"{m}__mean"),
+            "sd_rate": sd,
+            "cv": lambda m: ratio(sd(m), F.col(f"{m}__mean")),
+        },
     )
+    return out.filter(F.col("n_years") >= 1)
 
 
-def decade_means(long: DataFrame, keys: Sequence[str], period: str = "year", value: str = "value") -> DataFrame:
+def decade_means(wide: DataFrame, entity: str, measures: Sequence[str], period: str = "year") -> DataFrame:
     """Mean and count of non-NULL values per series and decade."""
-    decade = (F.floor(F.col(period) / 10) * 10).cast("int")
-    pts = long.filter(F.col(value).isNotNull()).withColumn("decade", decade)
-    return pts.groupBy(*keys, "decade").agg(F.avg(value).alias("mean_rate"), F.count(F.lit(1)).alias("n_years"))
+    decade = (F.floor(F.col(period) / 10) * 10).cast("int").alias("decade")
+    aggs = []
+    for m in measures:
+        aggs += [F.avg(m).alias(f"{m}__mean"), F.count(m).alias(f"{m}__n")]
+    agg = wide.groupBy(entity, decade).agg(*aggs)
+    out = _long(
+        agg,
+        (entity, "decade"),
+        measures,
+        {"mean_rate": lambda m: F.col(f"{m}__mean"), "n_years": lambda m: F.col(f"{m}__n")},
+    )
+    return out.filter(F.col("n_years") >= 1)
+
+
+def mean_ranks(wide: DataFrame, entity: str, measures: Sequence[str]) -> DataFrame:
+    """Per entity, each measure's mean and its rank among the entity's measures
+    (highest mean first, ties by measure name). The ranking sorts an array of
+    at most ``len(measures)`` entries inside each entity's row: no window."""
+    agg = wide.groupBy(entity).agg(*[F.avg(m).alias(m) for m in measures])
+    entries = F.array(*[F.struct((-F.col(m)).alias("k"), F.lit(m).alias("measure"), F.col(m).alias("mean_rate")) for m in measures])
+    ranked = F.array_sort(F.filter(entries, lambda e: e["mean_rate"].isNotNull()))
+    return agg.select(entity, F.posexplode(ranked).alias("pos", "e")).select(
+        entity, F.col("e.measure").alias("measure"), F.col("e.mean_rate").alias("mean_rate"), (F.col("pos") + 1).cast("int").alias("rank")
+    )
 
 
-def volatility(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Count, mean, sample deviation and coefficient of variation per series."""
-    pts = long.filter(F.col(value).isNotNull())
-    agg = pts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.avg(value).alias("mean_rate"),
-        F.stddev_samp(value).alias("sd_rate"),
+def change_from_previous(wide: DataFrame, entity: str, measures: Sequence[str], period: str = "year") -> DataFrame:
+    """Value, the value of exactly one period before, and the change; one row
+    per (period, entity, measure) with a non-NULL value."""
+    w = Window.partitionBy(entity).orderBy(period)
+    prev_p = F.lag(period).over(w)
+    cols = [F.when(prev_p == F.col(period) - 1, F.lag(m).over(w)).alias(f"{m}__prev") for m in measures]
+    staged = wide.select(period, entity, *measures, *cols)
+    out = _long(
+        staged,
+        (period, entity),
+        measures,
+        {"rate": lambda m: F.col(m), "prev_rate": lambda m: F.col(f"{m}__prev"), "change": lambda m: F.col(m) - F.col(f"{m}__prev")},
+    )
+    return out.filter(F.col("rate").isNotNull())
+
+
+def moving_average(wide: DataFrame, entity: str, measures: Sequence[str], span: int = 3, period: str = "year") -> DataFrame:
+    """Mean and count of the non-NULL values in the ``span`` calendar periods
+    ending at each row."""
+    w = Window.partitionBy(entity).orderBy(F.col(period)).rangeBetween(-(span - 1), 0)
+    cols = []
+    for m in measures:
+        cols += [F.avg(m).over(w).alias(f"{m}__avg"), F.count(m).over(w).alias(f"{m}__n")]
+    staged = wide.select(period, entity, *cols)
+    return _long(
+        staged,
+        (period, entity),
+        measures,
+        {"avg_rate": lambda m: F.col(f"{m}__avg"), "n_used": lambda m: F.col(f"{m}__n").cast("int")},
     )
-    sd = F.when(F.col("n_years") >= 2, F.col("sd_rate"))
-    return agg.select(*keys, "n_years", "mean_rate", sd.alias("sd_rate"), ratio(sd, "mean_rate").alias("cv"))
 
 
 def first_last(df: DataFrame, key: str, period: str, value: str) -> DataFrame:

@@ -116,14 +116,14 @@ def top_areas_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_rank_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's nine measures ordered by their mean rate over the years."""
-    long = to_long(rates(spark, data_dir), ("year", "area_code"), MEASURES, drop_nulls=True)
-    means = long.groupBy("area_code", "measure").agg(F.avg("value").alias("mean_rate"))
-    w = Window.partitionBy("area_code").orderBy(F.col("mean_rate").desc(), F.col("measure"))
-    return means.withColumn("rank", F.row_number().over(w).cast("int"))
+    from panelspark.operators.trend import mean_ranks
+
+    return mean_ranks(rates(spark, data_dir), "area_code", MEASURES)
 
 
 def minor_measures(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """Area measures whose mean rate is below ``threshold`` (one percent)."""
-    long = to_long(rates(spark, data_dir), ("year", "area_code"), MEASURES, drop_nulls=True)
-    means = long.groupBy("area_code", "measure").agg(F.avg("value").alias("mean_rate"))
-    return means.filter(F.col("mean_rate") < threshold)
+    from panelspark.operators.trend import mean_ranks
+
+    means = mean_ranks(rates(spark, data_dir), "area_code", MEASURES)
+    return means.filter(F.col("mean_rate") < threshold).select("area_code", "measure", "mean_rate")

@@ -1,4 +1,9 @@
-"""Jobs that follow each area's rates over time."""
+"""Jobs that follow each area's rates over time.
+
+All of them start from the wide area rates, which are still partitioned by
+area from cleaning, and compute every measure in one aggregate or window per
+area.
+"""
 
 from __future__ import annotations
 
@@ -6,51 +11,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import trend as TR
-from panelspark.operators.reshape import pivot_periods, to_long, with_series_label
-from panelspark.plans.panel import area_rates_long, area_values_long, rates
+from panelspark.operators.reshape import pivot_periods, with_series_label
+from panelspark.plans.panel import area_values_long, areas, rates
 from panelspark.spec import MEASURES, TOTAL
 
-KEYS = ("area_code", "measure")
+
+def _area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas(rates(spark, data_dir))
 
 
 def rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """First, last, change and slope of each area's rate of each measure."""
-    return TR.rate_trend(area_rates_long(spark, data_dir), KEYS)
+    return TR.rate_trend(_area_rates(spark, data_dir), "area_code", MEASURES)
 
 
 def national_rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same trend statistics for the published national totals."""
     national = rates(spark, data_dir).filter(F.col("area_code") == TOTAL)
-    long = to_long(national, ("year", "area_code"), MEASURES)
-    return TR.rate_trend(long, KEYS)
+    return TR.rate_trend(national, "area_code", MEASURES)
 
 
 def rate_trend_forecast(spark: SparkSession, data_dir: str, at: int = 2021) -> DataFrame:
     """Straight-line trend of each area's rate, evaluated at ``at``."""
-    return TR.trend_forecast(area_rates_long(spark, data_dir), KEYS, at=at)
+    return TR.trend_forecast(_area_rates(spark, data_dir), "area_code", MEASURES, at=at)
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's rate, the rate one year before, and the change."""
-    out = TR.change_from_previous(area_rates_long(spark, data_dir), KEYS)
+    out = TR.change_from_previous(_area_rates(spark, data_dir), "area_code", MEASURES)
     return out.select("year", "area_code", "measure", "rate", "prev_rate", "change")
 
 
 def rolling_three_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-year moving average of each area's rates over calendar years."""
-    out = TR.moving_average(area_rates_long(spark, data_dir), KEYS, span=3)
+    out = TR.moving_average(_area_rates(spark, data_dir), "area_code", MEASURES, span=3)
     return out.select("year", "area_code", "measure", "avg_rate", "n_used")
 
 
 def decade_average_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rate of each measure per area and decade."""
-    out = TR.decade_means(area_rates_long(spark, data_dir), KEYS)
+    out = TR.decade_means(_area_rates(spark, data_dir), "area_code", MEASURES)
     return out.select("area_code", "decade", "measure", "mean_rate", "n_years")
 
 
 def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and coefficient of variation of each area's rates."""
-    return TR.volatility(area_rates_long(spark, data_dir), KEYS)
+    return TR.volatility(_area_rates(spark, data_dir), "area_code", MEASURES)
 
 
 def long_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +67,4 @@ def long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_by_year_wide(spark: SparkSession, data_dir: str, first: int = 1979, last: int = 2020) -> DataFrame:
     """Each (area, measure) series as one row with a column per year."""
-    return pivot_periods(area_values_long(spark, data_dir), KEYS, "year", range(first, last + 1))
+    return pivot_periods(area_values_long(spark, data_dir), ("area_code", "measure"), "year", range(first, last + 1))
