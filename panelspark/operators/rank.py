@@ -103,3 +103,99 @@ def turnover(top: DataFrame, group: Sequence[str], entity: str, period: str, sta
         .otherwise("left")
     )
     return agg.withColumn("status", status)
+
+
+def spread_row_number(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    out: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``row_number`` within groups, for groups too large for one task.
+
+    ``order`` must be a total order within a group (end it with a unique
+    column). Rows are range-partitioned on (group, order), so a large group
+    spreads over many partitions, and sorted within each; a row's local
+    position comes from ``monotonically_increasing_id``. A small table of
+    per-(partition, group) counts, at most partitions + groups rows, gives
+    each partition's offset within its group and is broadcast back. The
+    numbered rows are checkpointed so both uses see the same ids.
+    """
+    from panelspark.session import checkpoint_root
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    checkpoint_root(spark)
+    tagged = (
+        df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    numbered = tagged.join(F.broadcast(offsets), ["_pid", *group])
+    return numbered.withColumn(out, F.col("_mid") - F.col("_first") + F.col("_off") + 1).drop("_pid", "_mid", "_first", "_off")
+
+
+def spread_rank(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    out: str = "rank",
+    descending: bool = True,
+) -> DataFrame:
+    """``rank`` (ties share the lowest position, the next rank skips) for
+    large groups: the spread row number of the first row of each tie."""
+    order = _order(value, tiebreak, descending)
+    numbered = spread_row_number(df.filter(F.col(value).isNotNull()), group, order, out="_rn")
+    firsts = numbered.groupBy(*group, value).agg(F.min("_rn").alias(out))
+    return numbered.join(firsts, [*group, value]).drop("_rn")
+
+
+# Above this many rows, a group is numbered across tasks instead of being
+# sorted by one window task.
+MAX_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows in the largest group: one aggregation with map-side partial counts."""
+    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
+def row_numbers(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    out: str = "rank",
+    max_group_rows: int = MAX_GROUP_ROWS,
+    largest: int | None = None,
+) -> DataFrame:
+    """``row_number`` within groups: a window while every group fits one task,
+    else ``spread_row_number``. ``largest`` skips measuring the largest group."""
+    if (largest if largest is not None else largest_group(df, group)) <= max_group_rows:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return spread_row_number(df, group, order, out=out)
+
+
+def ranks(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    out: str = "rank",
+    descending: bool = True,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """``rank`` within groups (ties share, next skips): a window while every
+    group fits one task, else ``spread_rank``."""
+    rows = df.filter(F.col(value).isNotNull())
+    if largest_group(rows, group) <= max_group_rows:
+        v = F.col(value).desc() if descending else F.col(value).asc()
+        return rows.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(v)))
+    return spread_rank(rows, group, value, tiebreak, out=out, descending=descending)

@@ -77,3 +77,17 @@ def area_rates_long(spark: SparkSession, data_dir: str, drop_nulls: bool = False
 def area_values_long(spark: SparkSession, data_dir: str, cols=SERIES_COLUMNS) -> DataFrame:
     """Prepared area values (population and measures) as (year, area_code, measure, value)."""
     return to_long(areas(prepared(spark, data_dir)), ("year", "area_code"), cols)
+
+
+def prepared_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared panel written once to the checkpoint folder.
+
+    For jobs that read the panel twice (per-row values and per-year moments):
+    both reads hit the written rows instead of repeating the scan and the
+    cleaning shuffle, and the lineage is cut, so a lost executor recomputes
+    nothing upstream.
+    """
+    from panelspark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return prepared(spark, data_dir).checkpoint()

@@ -76,26 +76,33 @@ def top5_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("measure", "area_code", F.col("rank_start").cast("int"), F.col("rank_end").cast("int"), "status")
 
 
-def rank_shift_between_years(spark: SparkSession, data_dir: str, start: int = 1990, end: int = 2020) -> DataFrame:
+def rank_shift_between_years(
+    spark: SparkSession, data_dir: str, start: int = 1990, end: int = 2020, max_group_rows: int = R.MAX_GROUP_ROWS
+) -> DataFrame:
     """Full rate rank of every area in two years per measure, and how far it moved.
 
     Only areas with a rate in both years are ranked. The two rates of an area
-    are paired by one aggregation, then ranked by two windows over the measure.
+    are paired by one aggregation; each ranking is a window, or a
+    range-partitioned row number across many tasks once a measure holds more
+    than ``max_group_rows`` areas.
     """
     long = to_long(select_periods(areas(rates(spark, data_dir)), (start, end)), ("year", "area_code"), MEASURES, drop_nulls=True)
     paired = long.groupBy("measure", "area_code").agg(
         F.max(F.when(F.col("year") == start, F.col("value"))).alias("v_start"),
         F.max(F.when(F.col("year") == end, F.col("value"))).alias("v_end"),
     ).filter(F.col("v_start").isNotNull() & F.col("v_end").isNotNull())
-    ws = Window.partitionBy("measure").orderBy(F.col("v_start").desc(), F.col("area_code"))
-    we = Window.partitionBy("measure").orderBy(F.col("v_end").desc(), F.col("area_code"))
-    ranked = paired.select(
+    order_start = [F.col("v_start").desc(), F.col("area_code")]
+    order_end = [F.col("v_end").desc(), F.col("area_code")]
+    largest = R.largest_group(paired, ("measure",))
+    ranked = R.row_numbers(paired, ("measure",), order_start, "rank_start", max_group_rows, largest)
+    ranked = R.row_numbers(ranked, ("measure",), order_end, "rank_end", max_group_rows, largest)
+    return ranked.select(
         "measure",
         "area_code",
-        F.row_number().over(ws).cast("int").alias("rank_start"),
-        F.row_number().over(we).cast("int").alias("rank_end"),
+        F.col("rank_start").cast("int"),
+        F.col("rank_end").cast("int"),
+        (F.col("rank_start") - F.col("rank_end")).cast("int").alias("shift"),
     )
-    return ranked.withColumn("shift", (F.col("rank_start") - F.col("rank_end")).cast("int"))
 
 
 def top_areas_within_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.exprs import ratio
 from panelspark.operators import scale as S
 from panelspark.operators.reshape import to_long
-from panelspark.plans.panel import areas, prepared, rates
+from panelspark.plans.panel import areas, prepared, prepared_checkpoint, rates
 from panelspark.sources.tables import read_states
 from panelspark.spec import MEASURES, SERIES_COLUMNS, SPLICED, TOTAL
 
@@ -78,7 +78,7 @@ def national_share(spark: SparkSession, data_dir: str) -> DataFrame:
     Totals are aggregated per year (one row per year, a bound set by the time
     span) and broadcast back, so no window holds a whole year in one task.
     """
-    panel = areas(prepared(spark, data_dir))
+    panel = areas(prepared_checkpoint(spark, data_dir))
     totals = panel.groupBy("year").agg(*[F.sum(F.col(m).cast("double")).alias(f"_t_{m}") for m in MEASURES])
     joined = panel.join(F.broadcast(totals), "year")
     shares = joined.select(

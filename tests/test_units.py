@@ -272,3 +272,15 @@ def test_no_nan_leaks(spark):
     df = spark.createDataFrame([(1, "A", 0, 0)], "period int, entity_code string, exposure int, m_a int")
     r = S.per_capita(df, SPEC.with_measures(("m_a",))).first()
     assert r.m_a is None or not math.isnan(r.m_a)
+
+
+@pytest.mark.parametrize("name", ["rank_shift_between_years", "zscore_ranks", "rate_percentiles_by_year"])
+def test_spread_ranking_equals_window(spark, jobs, name):
+    """Forcing the range-partitioned numbering gives the window's result."""
+    from tests.conftest import data_root
+    from tests.helpers import assert_same_rows, rows
+
+    data_dir = f"{data_root()}/odd"
+    window = jobs[name](spark, data_dir)
+    spread = jobs[name](spark, data_dir, max_group_rows=10)
+    assert_same_rows(rows(spread.collect()), rows(window.collect()))
