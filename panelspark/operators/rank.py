@@ -69,21 +69,36 @@ def compare_rankings(
 ) -> DataFrame:
     """Ranks by two values side by side, for entities in either top k.
 
-    Both windows share one partitioning and one sort prefix, so Spark shuffles
-    the rows once. An entity with a NULL value has a NULL rank for it.
+    Only the candidates (at most 2k per group, found with group-limited
+    windows) are ranked: each candidate's rank by a value is one plus the
+    number of rows of its group ordered before it (higher value, or equal value
+    and smaller entity). The candidates are broadcast into one pass over the
+    rows, so no group is ever sorted whole. A NULL value has a NULL rank.
     """
     a, b = names
-    wa = Window.partitionBy(*group).orderBy(F.col(first).desc(), F.col(entity).asc())
-    wb = Window.partitionBy(*group).orderBy(F.col(second).desc(), F.col(entity).asc())
-    ranked = df.select(
+    top_a = top_k(df, group, first, (entity,), k).select(*group, entity)
+    top_b = top_k(df, group, second, (entity,), k).select(*group, entity)
+    cands = top_a.unionByName(top_b).distinct().join(df, [*group, entity])
+    cands = cands.select(*group, F.col(entity).alias("_ce"), F.col(first).alias("_c1"), F.col(second).alias("_c2"))
+    rows = df.select(*group, entity, first, second)
+    # At most 2k candidates per group: a bounded table to broadcast.
+    joined = rows.join(F.broadcast(cands), list(group))
+
+    def before(v, c):
+        return (F.col(v) > F.col(c)) | ((F.col(v) == F.col(c)) & (F.col(entity) < F.col("_ce")))
+
+    counted = joined.groupBy(*group, "_ce").agg(
+        F.first("_c1").alias("_c1"),
+        F.first("_c2").alias("_c2"),
+        F.count_if(before(first, "_c1")).alias("_b1"),
+        F.count_if(before(second, "_c2")).alias("_b2"),
+    )
+    return counted.select(
         *group,
-        entity,
-        F.when(F.col(first).isNotNull(), F.row_number().over(wa)).alias(a),
-        F.when(F.col(second).isNotNull(), F.row_number().over(wb)).alias(b),
+        F.col("_ce").alias(entity),
+        F.when(F.col("_c1").isNotNull(), F.col("_b1") + 1).alias(a),
+        F.when(F.col("_c2").isNotNull(), F.col("_b2") + 1).alias(b),
     )
-    # NULLs sort last in a descending order, so non-NULL rows take ranks 1..n
-    # exactly as if the NULL rows had been filtered out first.
-    return ranked.filter((F.col(a) <= k) | (F.col(b) <= k))
 
 
 def turnover(top: DataFrame, group: Sequence[str], entity: str, period: str, start, end, rank: str = "rank") -> DataFrame:

@@ -64,6 +64,11 @@ def rate_vs_count_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ),
     )
+    from panelspark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # Read by four branches (two top lists, the candidates, the counting pass).
+    pairs = pairs.checkpoint()
     out = R.compare_rankings(pairs, ("year", "measure"), "area_code", "count", "rate", k=5)
     return out.select("year", "measure", "area_code", F.col("count_rank").cast("int"), F.col("rate_rank").cast("int"))
 
