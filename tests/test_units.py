@@ -111,8 +111,8 @@ def test_correlation_and_slope(unit):
     assert r[("A",)] == pytest.approx(-1.0)
     assert r[("B",)] == pytest.approx(-0.866025, abs=1e-6)
     assert r[("C",)] is None
-    long = to_long(S.per_capita(C.entity_rows(unit, SPEC), SPEC), ("period", "entity_code"), ("m_a",))
-    slope = by_key(TR.rate_trend(long, ("entity_code", "measure"), period="period"), "entity_code", "slope")
+    wide = S.per_capita(C.entity_rows(unit, SPEC), SPEC)
+    slope = by_key(TR.rate_trend(wide, "entity_code", ("m_a",), period="period"), "entity_code", "slope")
     assert slope[("A",)] == pytest.approx(0.01)
     assert slope[("B",)] == pytest.approx(-0.015)
     assert slope[("C",)] is None
