@@ -26,8 +26,11 @@ def job_functions():
 
 
 def duck(data_dir: str):
+    import tempfile
+
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET temp_directory='{tempfile.mkdtemp(prefix='duck-', dir='/tmp')}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
