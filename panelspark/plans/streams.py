@@ -19,25 +19,25 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def _run_estimates(spark: SparkSession, data_dir: str, job: str) -> ES.EstimatePaths:
+def _run_estimates(spark: SparkSession, data_dir: str, job: str, outputs) -> ES.EstimatePaths:
     paths = ES.EstimatePaths(fresh_run_dir(spark, job))
-    ES.start_estimates_stream(spark, table_glob(data_dir, "crime_estimates"), paths).awaitTermination()
+    ES.start_estimates_stream(spark, table_glob(data_dir, "crime_estimates"), paths, outputs=outputs).awaitTermination()
     return paths
 
 
 def stream_latest_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned latest-version panel, maintained while estimate rows stream in."""
-    return ES.read_latest(spark, _run_estimates(spark, data_dir, "stream_latest_estimates"))
+    return ES.read_latest(spark, _run_estimates(spark, data_dir, "stream_latest_estimates", ("latest",)))
 
 
 def stream_national_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-year area totals and violent and property rates, maintained per batch."""
-    return ES.read_national(spark, _run_estimates(spark, data_dir, "stream_national_rates"))
+    return ES.read_national(spark, _run_estimates(spark, data_dir, "stream_national_rates", ("latest", "national")))
 
 
 def stream_top5_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the five areas with the highest violent and property rates."""
-    return ES.read_top5(spark, _run_estimates(spark, data_dir, "stream_top5_rates"))
+    return ES.read_top5(spark, _run_estimates(spark, data_dir, "stream_top5_rates", ("latest", "top5")))
 
 
 def stream_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

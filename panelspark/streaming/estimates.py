@@ -96,12 +96,17 @@ def top_rates(clean: DataFrame, k: int = 5) -> DataFrame:
     return top.select("year", "measure", F.col("rank").cast("int"), "area_code", "rate")
 
 
-def _apply_batch(paths: EstimatePaths):
+OUTPUTS = ("latest", "national", "top5")
+
+
+def _apply_batch(paths: EstimatePaths, outputs=OUTPUTS):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         # Write the batch's changes first; everything else reads them back,
         # so the stateful plan runs once per batch.
         changelog.write_batch(changed, paths.latest, batch_id)
+        if not set(outputs) & {"national", "top5"}:
+            return
         written = spark.read.parquet(f"{paths.latest}/batch_id={batch_id}")
         years = sorted(r[0] for r in written.select("year").distinct().collect())
         if years:
@@ -109,10 +114,12 @@ def _apply_batch(paths: EstimatePaths):
             # Every touched year gets a row in this batch, a marker row when
             # its result is now empty, so an older batch's rows stop counting.
             marks = spark.createDataFrame([(y,) for y in years], "year int")
-            national = marks.join(national_totals(touched), "year", "left")
-            changelog.write_batch(national, paths.national, batch_id)
-            top = marks.join(top_rates(touched), "year", "left")
-            changelog.write_batch(top, paths.top5, batch_id)
+            if "national" in outputs:
+                national = marks.join(national_totals(touched), "year", "left")
+                changelog.write_batch(national, paths.national, batch_id)
+            if "top5" in outputs:
+                top = marks.join(top_rates(touched), "year", "left")
+                changelog.write_batch(top, paths.top5, batch_id)
 
     return apply
 
@@ -123,8 +130,14 @@ def start_estimates_stream(
     paths: EstimatePaths,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    outputs=OUTPUTS,
 ) -> StreamingQuery:
-    """Starts the stream over the estimate files at ``source`` (a folder or glob)."""
+    """Starts the stream over the estimate files at ``source`` (a folder or glob).
+
+    ``outputs`` names what each batch maintains besides the state: the
+    ``latest`` changelog (always), the ``national`` totals and the ``top5``
+    lists.
+    """
     reader = spark.readStream.schema(CRIME_ESTIMATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -132,7 +145,7 @@ def start_estimates_stream(
     writer = (
         newest_versions(rows)
         .writeStream.outputMode("update")
-        .foreachBatch(_apply_batch(paths))
+        .foreachBatch(_apply_batch(paths, outputs))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from panelspark.plans import audits, correlations, ingest, preparation, quality, rankings, rates, statistics, trends
+from panelspark.plans import audits, correlations, ingest, preparation, quality, rankings, rates, statistics, streams, trends
 
 TABLES = ("crime_estimates", "release_lines", "payloads", "states")
 
@@ -16,7 +16,7 @@ TABLES = ("crime_estimates", "release_lines", "payloads", "states")
 def job_functions():
     """Every public job function of the plan modules, by name."""
     out = {}
-    for mod in (preparation, rates, rankings, statistics, trends, correlations, audits, ingest, quality):
+    for mod in (preparation, rates, rankings, statistics, trends, correlations, audits, ingest, quality, streams):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
