@@ -149,14 +149,14 @@ def clean_estimates(raw: DataFrame) -> DataFrame:
 
     The newest version of each key wins (latest ``loaded_at``, then greatest
     ``report_id``); if that version is incomplete the key is dropped rather than
-    falling back to an older one. Rows are hash-partitioned by ``area_code`` so
-    per-area work downstream (definition-change factors, trends) needs no
-    further shuffle.
+    falling back to an older one. The window is keyed by (area_code, year), so
+    Spark keeps only each map task's newest row per key before the shuffle:
+    copies and superseded revisions of even a very hot key never cross the
+    network, and no task receives more than its share of keys.
     """
     latest = latest_version(
         labelled_estimates(raw).select(*CLEAN_COLUMNS, "loaded_at", "report_id"),
         keys=("area_code", "year"),
         order=newest_first(),
-        cluster_by=("area_code",),
     )
     return drop_incomplete(latest, REQUIRED).select(*CLEAN_COLUMNS)
