@@ -72,8 +72,7 @@ def splice_measure(
 ) -> DataFrame:
     """``out`` = revised where reported, else legacy times factor; drops the inputs.
 
-    With ``zero_is_missing`` a revised value of 0 also counts as not reported,
-    the rule of the original analysis.
+    With ``zero_is_missing`` a revised value of 0 also counts as not reported.
     """
     missing = F.col(revised).isNull()
     if zero_is_missing:

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, runnable in DuckDB over the landed tables.
+"""Expected-result SQL for the jobs, runnable in DuckDB over the landed tables.
 
 Each job with a result SQL can state has a ``sql/<job>.sql`` body next to this
 module; ``panel_ctes.sql`` holds the shared stages (cleaned rows, prepared
@@ -21,5 +21,5 @@ def oracle_query(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every job that has reference SQL, by name."""
+    """Every job that has expected-result SQL, by name."""
     return {p.stem: oracle_query(p.stem) for p in sorted(_SQL_DIR.glob("*.sql")) if p.stem != "panel_ctes"}

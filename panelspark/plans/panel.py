@@ -33,8 +33,7 @@ def prepare(clean: DataFrame, basis: str = "overlap") -> DataFrame:
 
     ``overlap`` (default): the factor is taken over the years reported under
     both definitions and a revised 0 is a true zero. ``all_periods``: NULL counts
-    read as 0, the factor spans every year and a revised 0 counts as missing,
-    the rule of the original analysis.
+    read as 0, the factor spans every year and a revised 0 counts as missing.
     """
     if basis == "overlap":
         with_factor = SP.with_overlap_factor(clean, "area_code", LEGACY, REVISED)

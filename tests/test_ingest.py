@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of their
+"""Jobs without expected-result SQL, checked against plain-Python versions of their
 rules on the small table sets."""
 
 import base64
