@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.sources.text import csv_fields, field_count
+from panelspark.sources.text import field_count, with_fields
 
 # The header line of an exported panel file.
 EXPORT_HEADER = (
@@ -60,12 +60,11 @@ def decode_payloads(payloads: DataFrame, id_col: str = "payload_id", body: str =
     good = F.element_at(F.col("_lines"), 1) == F.lit(",".join(EXPORT_HEADER))
     data = F.when(good & (F.size("_lines") > 1), F.slice(F.col("_lines"), 2, F.size("_lines") - 1))
     exploded = staged.select("payload_id", F.posexplode_outer(data).alias("_pos", "_line"))
-    parsed = csv_fields(F.col("_line"), n)
-    withp = exploded.select("payload_id", "_pos", "_line", parsed.alias("_p"))
+    withp = with_fields(exploded, "_line", n)
     keep = F.col("_line").isNull() | (field_count(F.col("_line")) == n)
     cols = []
     for i, name in enumerate(EXPORT_HEADER):
-        raw = F.col(f"_p.f{i}")
+        raw = F.col(f"f{i}")
         t = _TYPES.get(name, "bigint")
         cols.append((F.when(raw != "", raw) if t == "string" else raw.try_cast(t)).alias(name))
     return withp.filter(keep).select("payload_id", (F.col("_pos") + 1).cast("int").alias("row_no"), *cols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.audit import first_failed_rule
-from panelspark.sources.text import blank_to_null, csv_fields, digits_only, field_count, strip_line_end
+from panelspark.sources.text import blank_to_null, digits_only, field_count, strip_line_end, with_fields
 from panelspark.spec import COUNTS, LEGACY, REVISED
 
 # The header of a revision file: the field names in file order.
@@ -57,15 +57,11 @@ def classify_release_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     n = len(RELEASE_HEADER)
     rows = lines.dropDuplicates(["file_name", "line_no"]) if dedupe else lines
-    text = strip_line_end(F.col("line"))
-    parsed = csv_fields(text, n)
-    staged = rows.select(
-        "file_name", "line_no", "released_at", "line", text.alias("_text"), parsed.alias("_p"), field_count(text).alias("_n")
-    )
-    staged = staged.filter(F.trim("_text") != "")
-    header = F.array(*[F.lower(F.trim(F.col(f"_p.f{i}"))) for i in range(n)])
+    staged = rows.select("file_name", "line_no", "released_at", "line", F.inline(F.array(F.struct(strip_line_end(F.col("line")).alias("_text")))))
+    staged = with_fields(staged.filter(F.trim("_text") != ""), "_text", n).withColumn("_n", field_count(F.col("_text")))
+    header = F.array(*[F.lower(F.trim(F.col(f"f{i}"))) for i in range(n)])
     staged = staged.filter(~((F.col("_n") == n) & (header == F.array(*[F.lit(h) for h in RELEASE_HEADER]))))
-    fields = {name: blank_to_null(F.col(f"_p.f{i}")) for i, name in enumerate(RELEASE_HEADER)}
+    fields = {name: blank_to_null(F.col(f"f{i}")) for i, name in enumerate(RELEASE_HEADER)}
     bad_number = F.lit(False)
     for c in NUMBERS:
         bad_number = bad_number | (fields[c].isNotNull() & ~digits_only(fields[c]))

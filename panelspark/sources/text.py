@@ -19,6 +19,16 @@ def csv_fields(line: Column, n: int) -> Column:
     return F.from_csv(line, schema, _OPTIONS)
 
 
+def with_fields(df, line: str, n: int):
+    """Adds ``f0..f{n-1}``, the CSV fields of column ``line``, parsing each line once.
+
+    Reading several fields of one ``from_csv`` result lets the optimizer
+    rewrite it into one pruned parse per field; expanding the parsed struct
+    with ``inline`` evaluates the parser once per row.
+    """
+    return df.select("*", F.inline(F.array(csv_fields(F.col(line), n))))
+
+
 def field_count(line: Column) -> Column:
     """Number of CSV fields in a line, quoted commas not counted."""
     return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
