@@ -96,6 +96,16 @@ def rename_measures(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
+def sort_panel(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Orders a result by the given columns (a range-partitioned parallel sort)."""
+    return df.orderBy(*by)
+
+
+def entity_sums(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Sums the chosen columns per entity; map-side partial sums before the shuffle."""
+    return df.groupBy(key).agg(*[F.sum(c).alias(c) for c in cols])
+
+
 def panel_counts(df: DataFrame, spec: PanelSpec = CRIME_PANEL) -> DataFrame:
     """Rows against the full grid of periods times entities, in one aggregation."""
     agg = df.agg(

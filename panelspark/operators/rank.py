@@ -214,3 +214,63 @@ def ranks(
         v = F.col(value).desc() if descending else F.col(value).asc()
         return rows.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(v)))
     return spread_rank(rows, group, value, tiebreak, out=out, descending=descending)
+
+
+def top_entities(df: DataFrame, spec, period, measure: str, k: int = 5) -> DataFrame:
+    """The k entities with the highest ``measure`` in one period, totals left
+    out, ties by entity. Planned as a single ordered limit (no full sort)."""
+    rows = df.filter(
+        (F.col(spec.period) == period)
+        & (F.col(spec.entity) != spec.total_label)
+        & F.col(measure).isNotNull()
+    )
+    return rows.orderBy(F.col(measure).desc(), F.col(spec.entity)).limit(k).select(spec.period, spec.entity, measure)
+
+
+def _ranked_long(df: DataFrame, spec, periods, measures, k: int) -> DataFrame:
+    from panelspark.operators.clean import entity_rows, select_periods
+    from panelspark.operators.reshape import to_long
+
+    rows = select_periods(entity_rows(df, spec), periods, spec)
+    long = to_long(rows, (spec.period, spec.entity), measures, drop_nulls=True)
+    return top_k(long, (spec.period, "measure"), "value", (spec.entity,), k=k)
+
+
+def top_by_rate(df: DataFrame, spec, periods, measures, k: int = 5) -> DataFrame:
+    """Top k entities by per-capita rate for every chosen period and measure."""
+    from panelspark.operators.scale import per_capita
+
+    return _ranked_long(per_capita(df, spec), spec, periods, measures, k)
+
+
+def top_by_count(df: DataFrame, spec, periods, measures, k: int = 5) -> DataFrame:
+    """Top k entities by raw value for every chosen period and measure."""
+    return _ranked_long(df, spec, periods, measures, k)
+
+
+def top_turnover(df: DataFrame, spec, start, end, measures, k: int = 5, by: str = "rate") -> DataFrame:
+    """Who stayed in, entered or left the top k between two periods."""
+    pick = top_by_rate if by == "rate" else top_by_count
+    top = pick(df, spec, (start, end), measures, k)
+    return turnover(top, ("measure",), spec.entity, spec.period, start, end)
+
+
+def rank_by_zscore(df: DataFrame, spec, measures, periods=None) -> DataFrame:
+    """Entities ranked by z-score per period and measure (ties share a rank).
+
+    Within a period the z-score increases with the raw value, so the rank is
+    taken on the value itself and ties are exact.
+    """
+    from panelspark.operators.clean import entity_rows, select_periods
+    from panelspark.operators.reshape import to_long
+    from panelspark.operators.scale import zscore
+
+    rows = entity_rows(df, spec)
+    if periods is not None:
+        rows = select_periods(rows, periods, spec)
+    raw = [f"_raw_{m}" for m in measures]
+    rows = rows.select(spec.period, spec.entity, *measures, *[F.col(m).cast("double").alias(r) for m, r in zip(measures, raw)])
+    z = zscore(rows, measures, group=(spec.period,), keep=(spec.entity, *raw))
+    entries = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("zscore"), F.col(r).alias("_raw")) for m, r in zip(measures, raw)]
+    long = z.select(spec.period, spec.entity, F.inline(F.array(*entries)))
+    return ranks(long.filter(F.col("zscore").isNotNull()), (spec.period, "measure"), "_raw", (spec.entity,)).drop("_raw")

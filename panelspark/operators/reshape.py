@@ -33,6 +33,17 @@ def with_series_label(df: DataFrame, entity: str, measure: str = "measure", out:
     return df.withColumn(out, series_label(entity, measure, sep))
 
 
+def series_key(long: DataFrame, entity: str, measure: str = "measure", out: str = "series", sep: str = "_") -> DataFrame:
+    """Adds the series label ``<entity><sep><measure>``; a label for display only."""
+    return with_series_label(long, entity, measure, out, sep)
+
+
+def pivot_series(long: DataFrame, period: str, series: str, labels: Sequence[str], value: str = "value") -> DataFrame:
+    """One row per period and one column per series label (given, not
+    discovered); duplicate cells are summed and gaps stay NULL."""
+    return long.groupBy(period).pivot(series, list(labels)).agg(F.sum(value))
+
+
 def pivot_periods(
     long: DataFrame,
     keys: Sequence[str],

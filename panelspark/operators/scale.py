@@ -116,3 +116,16 @@ def apply_scaler(df: DataFrame, model: dict, cols: Sequence[str], keep: Sequence
             zscore_expr(c, F.lit(mean).cast("double"), F.lit(sd).cast("double"), F.lit(n or 0)).alias(c)
         )
     return df.select(*keep, *out)
+
+
+def normalize_panel(df: DataFrame, spec: PanelSpec = CRIME_PANEL, method: str = "per_capita", keep: Sequence[str] = ()) -> DataFrame:
+    """A same-shaped panel of scaled values, totals kept.
+
+    ``per_capita`` divides each measure by the exposure; ``max_norm`` divides
+    the exposure and the measures by the row's largest absolute value.
+    """
+    if method == "per_capita":
+        return per_capita(df, spec, keep=keep)
+    if method == "max_norm":
+        return max_norm(df, spec.series_columns, keep=(spec.period, spec.entity, *keep))
+    raise ValueError(f"unknown method {method!r}")

@@ -7,6 +7,8 @@ factor; a period reported only under the legacy definition is scaled by it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,18 @@ def attach_factors(df: DataFrame, factors: DataFrame, key: str) -> DataFrame:
     return df.join(factors.select(key, "factor"), key, "left")
 
 
+def align_panels(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
+    """Lines up two panels on their natural keys (period, entity).
+
+    Columns present on both sides keep the left name and get ``suffix`` on
+    the right. Matching on keys, never on generated row ids, is what makes the
+    result independent of how either side is partitioned.
+    """
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    renamed = right.select(*keys, *[F.col(c).alias(c + suffix if c in clash else c) for c in right.columns if c not in keys])
+    return left.join(renamed, list(keys), "inner")
+
+
 def splice_measure(
     df: DataFrame,
     legacy: str,

@@ -120,7 +120,7 @@ def decade_means(wide: DataFrame, entity: str, measures: Sequence[str], period:
     return out.filter(F.col("n_years") >= 1)
 
 
-def mean_ranks(wide: DataFrame, entity: str, measures: Sequence[str]) -> DataFrame:
+def rank_measures(wide: DataFrame, entity: str, measures: Sequence[str]) -> DataFrame:
     """Per entity, each measure's mean and its rank among the entity's measures
     (highest mean first, ties by measure name). The ranking sorts an array of
     at most ``len(measures)`` entries inside each entity's row: no window."""

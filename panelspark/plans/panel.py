@@ -47,6 +47,11 @@ def prepare(clean: DataFrame, basis: str = "overlap") -> DataFrame:
     return spliced.select(*PREPARED_COLUMNS)
 
 
+def prepare_panel(raw: DataFrame, basis: str = "overlap") -> DataFrame:
+    """Raw landed estimate rows to the prepared panel in one lazy plan."""
+    return prepare(C.clean_estimates(raw), basis)
+
+
 def prepared(spark: SparkSession, data_dir: str, basis: str = "overlap") -> DataFrame:
     """The prepared panel: cleaned rows with the spliced measure."""
     return prepare(cleaned(spark, data_dir), basis)

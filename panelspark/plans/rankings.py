@@ -128,14 +128,14 @@ def top_areas_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_rank_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's nine measures ordered by their mean rate over the years."""
-    from panelspark.operators.trend import mean_ranks
+    from panelspark.operators.trend import rank_measures
 
-    return mean_ranks(rates(spark, data_dir), "area_code", MEASURES)
+    return rank_measures(rates(spark, data_dir), "area_code", MEASURES)
 
 
 def minor_measures(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """Area measures whose mean rate is below ``threshold`` (one percent)."""
-    from panelspark.operators.trend import mean_ranks
+    from panelspark.operators.trend import rank_measures
 
-    means = mean_ranks(rates(spark, data_dir), "area_code", MEASURES)
+    means = rank_measures(rates(spark, data_dir), "area_code", MEASURES)
     return means.filter(F.col("mean_rate") < threshold).select("area_code", "measure", "mean_rate")

@@ -284,3 +284,65 @@ def test_spread_ranking_equals_window(spark, jobs, name):
     window = jobs[name](spark, data_dir)
     spread = jobs[name](spark, data_dir, max_group_rows=10)
     assert_same_rows(rows(spread.collect()), rows(window.collect()))
+
+
+def test_top_entities_and_top_lists(unit):
+    from panelspark.operators import rank as R
+
+    top = R.top_entities(unit, SPEC, 1, "m_a", k=3)
+    assert [r.entity_code for r in top.collect()] == ["A", "B", "C"]
+    by_count = R.top_by_count(unit, SPEC, (1,), ("m_a",), k=1).collect()
+    by_rate = R.top_by_rate(unit, SPEC, (1,), ("m_a",), k=1).collect()
+    assert [r.entity_code for r in by_count] == ["A"] and [r.entity_code for r in by_rate] == ["B"]
+    moved = {r.entity_code: r.status for r in R.top_turnover(unit, SPEC, 1, 3, ("m_a",), k=1, by="rate").collect()}
+    assert moved == {"B": "left", "A": "entered"}
+
+
+def test_rank_by_zscore_shares_ties(unit):
+    from panelspark.operators.rank import rank_by_zscore
+
+    got = {r.entity_code: r.rank for r in rank_by_zscore(unit, SPEC, ("m_a",), periods=(1,)).collect()}
+    assert got == {"A": 1, "B": 1, "C": 3}
+
+
+def test_align_panels_on_keys(unit):
+    rates = S.per_capita(unit, SPEC)
+    aligned = SP.align_panels(unit.select("period", "entity_code", "m_a"), rates.select("period", "entity_code", "m_a"), ("period", "entity_code"))
+    assert aligned.count() == 8 and {"m_a", "m_a_right"} <= set(aligned.columns)
+
+
+def test_pair_correlation_and_matrix(spark, unit):
+    one = CO.pair_correlation(unit.filter("entity_code = 'A'"), "m_a", "m_b").first()
+    assert (one.source, one.destination) == ("m_a", "m_b") and one.correlation == pytest.approx(-1.0)
+    pairs = CO.column_pair_correlations(unit.filter("entity_code = 'B'"), (), ("m_b", "m_a"))
+    matrix = CO.correlation_matrix(pairs, ("m_b", "m_a")).collect()
+    assert [r.source for r in matrix] == ["m_a", "m_b"]
+    assert matrix[0].m_a == 1.0 and matrix[0].m_b == pytest.approx(-0.866025, abs=1e-6)
+
+
+def test_pivot_series_and_label(spark, unit):
+    from panelspark.operators.reshape import pivot_series, series_key
+
+    long = series_key(to_long(C.entity_rows(unit, SPEC), ("period", "entity_code"), ("m_a",)), "entity_code")
+    wide = {r.period: r for r in pivot_series(long, "period", "series", ("A_m_a", "B_m_a", "C_m_a")).collect()}
+    assert wide[1].A_m_a == 10.0 and wide[2].C_m_a is None and wide[3].B_m_a == 8.0
+
+
+def test_normalize_panel_methods(unit):
+    assert S.normalize_panel(unit, SPEC).columns == S.per_capita(unit, SPEC).columns
+    mn = S.normalize_panel(unit, SPEC, method="max_norm").filter("period = 1 AND entity_code = 'C'").first()
+    assert mn.m_b == 1.0
+
+
+def test_correlate_panel_matches_ten_series_report(spark, jobs):
+    from tests.conftest import data_root
+
+    from panelspark.plans.correlations import correlate_panel
+    from panelspark.plans.rates import state_rollup
+
+    data_dir = f"{data_root()}/sf0.001"
+    pairs = correlate_panel(state_rollup(spark, data_dir), "state_abbr", truncate=("rape_final",), limit=10)
+    got = {(f"{r.source_entity}_{r.source_measure}", f"{r.dest_entity}_{r.dest_measure}"): r.correlation for r in pairs.collect()}
+    expected = {(r.source, r.destination): r.correlation for r in jobs["truncated_series_correlations"](spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    assert all((got[k] is None and expected[k] is None) or got[k] == pytest.approx(expected[k], abs=1e-12) for k in got)
