@@ -22,14 +22,17 @@ def _join(base: str, *parts: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets one inside the warehouse if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, made known to the SparkContext.
+
+    Read from ``spark.checkpoint.dir`` (or the context's own setting); only
+    when neither names one is a folder inside the warehouse set.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
