@@ -98,6 +98,10 @@ def rank_shift_between_years(
     ).filter(F.col("v_start").isNotNull() & F.col("v_end").isNotNull())
     order_start = [F.col("v_start").desc(), F.col("area_code")]
     order_end = [F.col("v_end").desc(), F.col("area_code")]
+    from panelspark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    paired = paired.checkpoint()
     largest = R.largest_group(paired, ("measure",))
     ranked = R.row_numbers(paired, ("measure",), order_start, "rank_start", max_group_rows, largest)
     ranked = R.row_numbers(ranked, ("measure",), order_end, "rank_end", max_group_rows, largest)
