@@ -62,12 +62,12 @@ def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and year: summed population and the rate of each measure.
 
-    The states list is a fixed reference table (one row per state), so it is
-    broadcast into the roll-up.
+    No broadcast hint on the states list: Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     rollup = state_rollup(spark, data_dir)
     states = read_states(spark, data_dir).select("state_abbr", "region")
-    joined = rollup.join(F.broadcast(states), "state_abbr", "inner")
+    joined = rollup.join(states, "state_abbr", "inner")
     agg = joined.groupBy("region", "year").agg(*_sums())
     return agg.select("region", "year", "population", *[ratio(m, "population").alias(m) for m in MEASURES])
 
