@@ -14,6 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest table the ranking operators broadcast after counting it.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when a count shows at most ``max_rows`` rows;
+    otherwise unhinted, so the join shuffles."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _order(value: str, tiebreak: Sequence[str], descending: bool = True) -> list[Column]:
     v = F.col(value).desc() if descending else F.col(value).asc()
     return [v, *[F.col(t).asc() for t in tiebreak]]
@@ -81,8 +91,8 @@ def compare_rankings(
     cands = top_a.unionByName(top_b).distinct().join(df, [*group, entity])
     cands = cands.select(*group, F.col(entity).alias("_ce"), F.col(first).alias("_c1"), F.col(second).alias("_c2"))
     rows = df.select(*group, entity, first, second)
-    # At most 2k candidates per group: a bounded table to broadcast.
-    joined = rows.join(F.broadcast(cands), list(group))
+    # At most 2k candidates per group; broadcast after a size check.
+    joined = rows.join(broadcast_if_small(cands), list(group))
 
     def before(v, c):
         return (F.col(v) > F.col(c)) | ((F.col(v) == F.col(c)) & (F.col(entity) < F.col("_ce")))
@@ -153,7 +163,8 @@ def spread_row_number(
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    numbered = tagged.join(F.broadcast(offsets), ["_pid", *group])
+    # At most partitions + groups rows; broadcast after a size check.
+    numbered = tagged.join(broadcast_if_small(offsets), ["_pid", *group])
     return numbered.withColumn(out, F.col("_mid") - F.col("_first") + F.col("_off") + 1).drop("_pid", "_mid", "_first", "_off")
 
 
