@@ -8,3 +8,5 @@ from panelspark.functions.exprs import (
     series_label,
     zscore_expr,
 )
+
+__all__ = ["clip_unit", "pearson", "ratio", "series_label", "zscore_expr"]
