@@ -62,3 +62,40 @@ def count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revisions moved the area totals of each year.
+
+    Over landed area rows (national totals left out, a copy counted once): per
+    (year, area_code) the first delivered version (earliest ``loaded_at``, then
+    smallest ``report_id``) and the latest one. Per year and column
+    (population and the eight counts): the sum over first versions, the sum
+    over latest versions, the change, and how many keys' values differ
+    between the two (NULL equal to NULL). One aggregation per key picks both
+    versions; a second per year sums them.
+    """
+    from panelspark.operators.clean import dedupe_copies
+    from panelspark.sources.tables import read_estimates
+    from panelspark.spec import COUNTS
+
+    cols = ("population",) + COUNTS
+    rows = dedupe_copies(read_estimates(spark, data_dir)).filter(F.col("year").isNotNull() & F.col("area_code").isNotNull())
+    version = F.struct("loaded_at", "report_id", *cols)
+    keyed = rows.groupBy("year", "area_code").agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
+    aggs = []
+    for c in cols:
+        a, b = F.col(f"_first.{c}"), F.col(f"_last.{c}")
+        aggs += [F.sum(a).alias(f"{c}__f"), F.sum(b).alias(f"{c}__l"), F.count_if(~a.eqNullSafe(b)).alias(f"{c}__n")]
+    per_year = keyed.groupBy("year").agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(c).alias("measure"),
+            F.col(f"{c}__f").alias("first_total"),
+            F.col(f"{c}__l").alias("latest_total"),
+            (F.col(f"{c}__l") - F.col(f"{c}__f")).alias("change"),
+            F.col(f"{c}__n").alias("n_changed"),
+        )
+        for c in cols
+    ]
+    return per_year.select("year", F.inline(F.array(*entries)))
