@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import upsert as U
-from panelspark.session import output_path
+from panelspark.session import dataset_output, materialize
 from panelspark.sources import release as RL
 from panelspark.sources.payloads import decode_payloads
 from panelspark.sources.tables import read_estimates, read_table
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
 
 def classified_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.classify_release_lines(read_table(spark, data_dir, "release_lines"))
@@ -26,8 +22,8 @@ def ingest_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are parsed once into a staging table; the quarantine table and
     the returned valid rows are both read from it.
     """
-    staged = _write(classified_release_lines(spark, data_dir), output_path(spark, "staging", "release_lines"))
-    _write(RL.quarantined_lines(staged), output_path(spark, "quarantine", "release_lines"))
+    staged = materialize(classified_release_lines(spark, data_dir), dataset_output(spark, data_dir, "staging", "release_lines"))
+    materialize(RL.quarantined_lines(staged), dataset_output(spark, data_dir, "quarantine", "release_lines"))
     return RL.valid_release_rows(staged)
 
 
@@ -40,7 +36,7 @@ def apply_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     valid = ingest_release_lines(spark, data_dir)
     candidates = U.estimate_candidates(read_estimates(spark, data_dir)).unionByName(U.release_candidates(valid))
-    return _write(U.merge_latest(candidates), output_path(spark, "merged_estimates"))
+    return materialize(U.merge_latest(candidates), dataset_output(spark, data_dir, "merged_estimates"))
 
 
 def decode_export_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

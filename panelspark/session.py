@@ -48,15 +48,26 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return _join(output_root(spark), *parts)
 
 
+def dataset_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """An output path under a folder named for the input dataset.
+
+    Rerunning a job on the same input replaces its earlier output; another
+    input never touches it.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, f"dataset-{tag}", *parts)
+
+
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return _join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
-def materialize(df, *parts: str):
-    """Writes ``df`` as a Parquet table under the output root (replacing it) and
-    returns the table. Later steps read the written rows instead of recomputing
-    the plan, and the table outlives the executors that computed it."""
-    path = output_path(df.sparkSession, *parts)
+def materialize(df, path: str):
+    """Writes ``df`` as a Parquet table at ``path`` (replacing it) and returns
+    the table. Later steps read the written rows instead of recomputing the
+    plan, and the table outlives the executors that computed it."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -81,7 +81,9 @@ def test_ingest_release_lines(spark, jobs, tables, scratch):
         assert r.caveats == f["caveats"]
         for c in NUMS:
             assert getattr(r, c) == (None if f[c] is None else int(f[c]))
-    q = spark.read.parquet(f"{scratch}/out/quarantine/release_lines").collect()
+    from panelspark.session import dataset_output
+
+    q = spark.read.parquet(dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines")).collect()
     assert {(r.file_name, r.line_no): r.reason for r in q} == bad
 
 

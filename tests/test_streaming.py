@@ -69,7 +69,9 @@ def test_release_stream_survives_restart(spark, scratch):
         q.awaitTermination()
     expected = ingest.apply_release_upsert(spark, f"{data_root()}/{tables}")
     assert_same_rows(rows(SR.read_merged(spark, paths).collect()), rows(expected.collect()))
-    batch_quarantine = spark.read.parquet(f"{spark.conf.get('panelspark.output.dir')}/quarantine/release_lines")
+    from panelspark.session import dataset_output
+
+    batch_quarantine = spark.read.parquet(dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines"))
     assert_same_rows(rows(SR.read_quarantine(spark, paths).collect()), rows(batch_quarantine.collect()))
 
 
