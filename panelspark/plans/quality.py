@@ -99,3 +99,29 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in cols
     ]
     return per_year.select("year", F.inline(F.array(*entries)))
+
+
+def area_rate_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Area-years whose per-capita rate lies far from areas of similar size.
+
+    Areas are banded by the order of magnitude of their population
+    (``floor(log10(population))``), since small areas have far noisier rates.
+    Per (year, measure, band) the mean and sample deviation of the rates are
+    aggregated (one row per group, a number bounded by years x measures x
+    bands) and broadcast back; rows with ``|z| >= threshold`` are returned with
+    their band, rate and z-score. A band with one area or no spread has no
+    outliers.
+    """
+    from panelspark.operators.reshape import to_long
+    from panelspark.plans.panel import areas, rates
+
+    r = areas(rates(spark, data_dir)).filter(F.col("population") > 0)
+    band = F.floor(F.log10(F.col("population").cast("double"))).cast("int")
+    long = to_long(r.withColumn("band", band), ("year", "area_code", "band"), MEASURES, value="rate", drop_nulls=True)
+    moments = long.groupBy("year", "measure", "band").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("rate").alias("_mean"), F.stddev_samp("rate").alias("_sd")
+    )
+    joined = long.join(F.broadcast(moments), ["year", "measure", "band"])
+    z = F.when((F.col("_n") >= 2) & (F.col("_sd") > 0), (F.col("rate") - F.col("_mean")) / F.col("_sd"))
+    out = joined.select("year", "area_code", "measure", "band", "rate", z.alias("zscore"))
+    return out.filter(F.abs("zscore") >= threshold)
