@@ -131,12 +131,14 @@ def start_estimates_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     outputs=OUTPUTS,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Starts the stream over the estimate files at ``source`` (a folder or glob).
 
     ``outputs`` names what each batch maintains besides the state: the
     ``latest`` changelog (always), the ``national`` totals and the ``top5``
-    lists.
+    lists. With ``available_now`` the stream stops once the files present
+    at its start are processed; otherwise it runs every ``interval``.
     """
     reader = spark.readStream.schema(CRIME_ESTIMATES_SCHEMA)
     if max_files_per_trigger:
@@ -148,7 +150,7 @@ def start_estimates_stream(
         .foreachBatch(_apply_batch(paths, outputs))
         .option("checkpointLocation", paths.checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -88,3 +88,24 @@ def test_payload_stream_survives_restart(spark, scratch):
     SP.start_payload_stream(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
     expected = ingest.decode_export_payloads(spark, f"{data_root()}/odd")
     assert_same_rows(rows(SP.read_decoded(spark, out).collect()), rows(expected.collect()))
+
+
+def test_estimates_stream_stopped_mid_run(spark, scratch):
+    import tempfile
+    import time
+
+    tables = "sf0.001"
+    src = tempfile.mkdtemp(dir=scratch)
+    files = split_by(tables, "crime_estimates", "loaded_at, report_id", 8, src)
+    land(files, 8)
+    paths = ES.EstimatePaths(tempfile.mkdtemp(dir=scratch))
+    q = ES.start_estimates_stream(spark, src, paths, max_files_per_trigger=1, available_now=False, interval="0 seconds")
+    deadline = time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["batchId"] < 2) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    # Resume from the checkpoint and drain what is left.
+    ES.start_estimates_stream(spark, src, paths, max_files_per_trigger=1).awaitTermination()
+    expected = preparation.clean_estimates(spark, f"{data_root()}/{tables}")
+    assert_same_rows(rows(ES.read_latest(spark, paths).collect()), rows(expected.collect()))
+    assert_same_rows(rows(ES.read_national(spark, paths).collect()), rows(ES.national_totals(expected).collect()))
