@@ -46,6 +46,19 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features",
     return df.select(*keep, F.array(*[F.col(c).cast("double") for c in cols]).alias(out))
 
 
+def to_ml_vector(df: DataFrame, col: str = "features", out: str | None = None) -> DataFrame:
+    """Converts an ``array<double>`` column to a Spark ML dense vector.
+
+    ML vectors cannot hold NULL, so a row with a NULL element gets a NULL
+    vector; the conversion runs in the JVM.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    arr = F.col(col)
+    complete = ~F.exists(arr, lambda e: e.isNull())
+    return df.withColumn(out or col, F.when(arr.isNotNull() & complete, array_to_vector(arr)))
+
+
 def expand_features(df: DataFrame, col: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Unpacks an array (or an ML vector) column into named double columns."""
     arr = F.col(col)

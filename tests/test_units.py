@@ -346,3 +346,15 @@ def test_correlate_panel_matches_ten_series_report(spark, jobs):
     expected = {(r.source, r.destination): r.correlation for r in jobs["truncated_series_correlations"](spark, data_dir).collect()}
     assert set(got) == set(expected)
     assert all((got[k] is None and expected[k] is None) or got[k] == pytest.approx(expected[k], abs=1e-12) for k in got)
+
+
+def test_feature_vectors_round_trip(spark):
+    df = spark.createDataFrame([(1, 0.5, 2.0, 3.0), (2, 1.0, None, 4.0)], "k int, a double, b double, c double")
+    packed = S.assemble_features(df, ("a", "b", "c"), keep=("k",))
+    vec = S.to_ml_vector(packed)
+    assert dict(vec.dtypes)["features"] == "vector"
+    back = {r.k: (r.a, r.b, r.c) for r in S.expand_features(vec.filter("k = 1"), "features", ("a", "b", "c"), keep=("k",)).collect()}
+    assert back == {1: (0.5, 2.0, 3.0)}
+    assert vec.filter("k = 2").first().features is None
+    arrays = {r.k: (r.a, r.b, r.c) for r in S.expand_features(packed, "features", ("a", "b", "c"), keep=("k",)).collect()}
+    assert arrays == {1: (0.5, 2.0, 3.0), 2: (1.0, None, 4.0)}
