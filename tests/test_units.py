@@ -358,3 +358,35 @@ def test_feature_vectors_round_trip(spark):
     assert vec.filter("k = 2").first().features is None
     arrays = {r.k: (r.a, r.b, r.c) for r in S.expand_features(packed, "features", ("a", "b", "c"), keep=("k",)).collect()}
     assert arrays == {1: (0.5, 2.0, 3.0), 2: (1.0, None, 4.0)}
+
+
+def test_max_norm_matches_ml_normalizer(spark, jobs):
+    from pyspark.ml.feature import Normalizer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from panelspark.plans.panel import prepared
+    from panelspark.spec import SERIES_COLUMNS
+    from tests.conftest import data_root
+
+    panel = prepared(spark, f"{data_root()}/sf0.001").dropna()
+    ours = {(r.year, r.area_code): [r[c] for c in SERIES_COLUMNS] for r in S.max_norm(panel, SERIES_COLUMNS, keep=("year", "area_code")).collect()}
+    vec = VectorAssembler(inputCols=list(SERIES_COLUMNS), outputCol="v").transform(panel)
+    ml = Normalizer(inputCol="v", outputCol="n", p=float("inf")).transform(vec)
+    for r in ml.select("year", "area_code", vector_to_array("n").alias("n")).collect():
+        assert ours[(r.year, r.area_code)] == pytest.approx(list(r.n), abs=1e-12)
+
+
+def test_zscore_matches_ml_standard_scaler(spark):
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from panelspark.plans.panel import areas, prepared
+    from panelspark.spec import MEASURES
+    from tests.conftest import data_root
+
+    panel = areas(prepared(spark, f"{data_root()}/sf0.001")).filter("year = 2020").dropna()
+    ours = {r.area_code: [r[m] for m in MEASURES] for r in S.zscore(panel, MEASURES, group=("year",), keep=("area_code",)).collect()}
+    vec = VectorAssembler(inputCols=list(MEASURES), outputCol="v").transform(panel)
+    model = StandardScaler(inputCol="v", outputCol="z", withMean=True, withStd=True).fit(vec)
+    for r in model.transform(vec).select("area_code", vector_to_array("z").alias("z")).collect():
+        assert ours[r.area_code] == pytest.approx(list(r.z), abs=1e-9)
