@@ -45,3 +45,48 @@ def current(spark: SparkSession, root: str, keys: Sequence[str], schema=None, ye
         df = df.filter(F.col("year").isin(list(years)))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "batch_id")
+
+
+def _snapshot_folders(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Newest snapshot folder of each year (``batch_id`` below ``before``)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/year=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    newest: dict[int, tuple[int, str]] = {}
+    for status in found:
+        path = status.getPath()
+        year = int(path.getName().split("=", 1)[1])
+        batch = int(path.getParent().getName().split("=", 1)[1])
+        if before is not None and batch >= before:
+            continue
+        if year not in newest or batch > newest[year][0]:
+            newest[year] = (batch, path.toString())
+    return {y: p for y, (_, p) in newest.items()}
+
+
+def read_snapshots(spark: SparkSession, root: str, years=None, before: int | None = None, schema=None) -> DataFrame | None:
+    """The rows of each year's newest snapshot (only ``years`` when given)."""
+    folders = _snapshot_folders(spark, root, before)
+    paths = [p for y, p in sorted(folders.items()) if years is None or y in years]
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("batch_id")
+
+
+def write_snapshot(changed: DataFrame, root: str, batch_id: int, keys: Sequence[str], years) -> DataFrame:
+    """Writes complete snapshots of the touched ``years``: the previous snapshot
+    of each year without the changed keys, plus the changed rows. Returns the
+    written rows. A replayed batch overwrites its own folder and never reads it.
+    """
+    spark = changed.sparkSession
+    previous = read_snapshots(spark, root, years=set(years), before=batch_id)
+    rows = changed
+    if previous is not None:
+        kept = previous.join(changed.select(*keys), list(keys), "left_anti")
+        rows = kept.unionByName(changed)
+    write_batch(rows, root, batch_id)
+    return spark.read.option("basePath", root).parquet(f"{root}/batch_id={batch_id}").drop("batch_id")

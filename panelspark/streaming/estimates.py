@@ -8,11 +8,12 @@ one row per key, which grows with the panel, not with the number of
 deliveries.
 
 Each micro-batch then
-  * appends the keys it changed to a changelog (``latest``),
-  * recomputes the national per-year totals for the years it touched
-    (``national``), and
-  * recomputes the violent and property top five for those years (``top5``),
-reading only those years' partitions of the changelog.
+  * rewrites complete snapshots of the years it touched (``latest``): the
+    previous snapshot of each such year without the changed keys, plus the
+    changed rows,
+  * recomputes the national per-year totals of those years (``national``), and
+  * recomputes their violent and property top five (``top5``),
+so per-batch work follows the size of the touched years, not the history.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ class EstimatePaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
     @property
     def latest(self) -> str:
         return f"{self.root}/latest"
@@ -102,24 +107,25 @@ OUTPUTS = ("latest", "national", "top5")
 def _apply_batch(paths: EstimatePaths, outputs=OUTPUTS):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        # Write the batch's changes first; everything else reads them back,
-        # so the stateful plan runs once per batch.
-        changelog.write_batch(changed, paths.latest, batch_id)
-        if not set(outputs) & {"national", "top5"}:
+        # The batch's changes are written once (the stateful plan runs once)
+        # and everything below reads them back.
+        changelog.write_batch(changed, paths.changes, batch_id)
+        changes = spark.read.parquet(f"{paths.changes}/batch_id={batch_id}")
+        years = sorted(r[0] for r in changes.select("year").distinct().collect())
+        if not years:
             return
-        written = spark.read.parquet(f"{paths.latest}/batch_id={batch_id}")
-        years = sorted(r[0] for r in written.select("year").distinct().collect())
-        if years:
-            touched = clean_view(changelog.current(spark, paths.latest, KEY, years=years))
-            # Every touched year gets a row in this batch, a marker row when
-            # its result is now empty, so an older batch's rows stop counting.
-            marks = spark.createDataFrame([(y,) for y in years], "year int")
-            if "national" in outputs:
-                national = marks.join(national_totals(touched), "year", "left")
-                changelog.write_batch(national, paths.national, batch_id)
-            if "top5" in outputs:
-                top = marks.join(top_rates(touched), "year", "left")
-                changelog.write_batch(top, paths.top5, batch_id)
+        # Complete snapshots of the touched years: per-batch work follows the
+        # size of those years, not the number of batches so far.
+        touched = clean_view(changelog.write_snapshot(changes, paths.latest, batch_id, KEY, years))
+        # Every touched year gets a row in this batch, a marker row when its
+        # result is now empty, so an older batch's rows stop counting.
+        marks = spark.createDataFrame([(y,) for y in years], "year int")
+        if "national" in outputs:
+            national = marks.join(national_totals(touched), "year", "left")
+            changelog.write_batch(national, paths.national, batch_id)
+        if "top5" in outputs:
+            top = marks.join(top_rates(touched), "year", "left")
+            changelog.write_batch(top, paths.top5, batch_id)
 
     return apply
 
@@ -156,7 +162,7 @@ def start_estimates_stream(
 
 def read_latest(spark: SparkSession, paths: EstimatePaths) -> DataFrame:
     """The cleaned latest-version panel as of the last completed batch."""
-    return clean_view(changelog.current(spark, paths.latest, KEY))
+    return clean_view(changelog.read_snapshots(spark, paths.latest))
 
 
 def read_national(spark: SparkSession, paths: EstimatePaths) -> DataFrame:
