@@ -4,8 +4,8 @@ Landed estimate rows and revision-file lines are two file streams. Lines are
 parsed and validated on arrival (stateless); valid rows and estimate rows
 become merge candidates, and a streaming aggregation keeps the winning
 candidate of each (year, area_code) in the state store. Each micro-batch
-writes the keys it changed to a changelog; bad lines go to a quarantine
-folder through Spark's exactly-once file sink. A file delivered twice yields
+writes the keys it changed, then complete snapshots of the years it touched;
+bad lines go to a quarantine folder through Spark's exactly-once file sink. A file delivered twice yields
 the same candidates again, which cannot change any winner.
 """
 
@@ -35,6 +35,10 @@ class ReleasePaths:
     def quarantine_checkpoint(self) -> str:
         return f"{self.root}/checkpoint/quarantine"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
     @property
     def merged(self) -> str:
         return f"{self.root}/merged"
@@ -64,7 +68,13 @@ def start_release_streams(
     )
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(changed, paths.merged, batch_id)
+        # Changes are written once, then complete snapshots of the years they
+        # touch replace those years' previous snapshots.
+        changelog.write_batch(changed, paths.changes, batch_id)
+        written = spark.read.parquet(f"{paths.changes}/batch_id={batch_id}")
+        years = sorted(r[0] for r in written.select("year").distinct().collect())
+        if years:
+            changelog.write_snapshot(written, paths.merged, batch_id, ("year", "area_code"), years)
 
     merged = (
         U.merge_newest(candidates)
@@ -88,8 +98,8 @@ def start_release_streams(
 
 
 def read_merged(spark: SparkSession, paths: ReleasePaths) -> DataFrame:
-    cur = changelog.current(spark, paths.merged, ("year", "area_code"))
-    return cur.select(*U.MERGED_COLUMNS)
+    """The merged table as of the last completed batch."""
+    return changelog.read_snapshots(spark, paths.merged).select(*U.MERGED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: ReleasePaths) -> DataFrame:
