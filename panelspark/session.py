@@ -65,9 +65,15 @@ def fresh_run_dir(spark: SparkSession, job: str) -> str:
     return _join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
-def materialize(df, path: str):
+def materialize(df, path: str, partition_by=()):
     """Writes ``df`` as a Parquet table at ``path`` (replacing it) and returns
-    the table. Later steps read the written rows instead of recomputing the
-    plan, and the table outlives the executors that computed it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    the table with the same columns in the same order. Later steps read the
+    written rows instead of recomputing the plan, and the table outlives the
+    executors that computed it. ``partition_by`` gives one folder per value,
+    which readers filtering on it skip."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
