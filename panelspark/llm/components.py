@@ -1,8 +1,16 @@
-"""Connected components of links between documents, by alternating star joins."""
+"""Groups of linked documents or passages, without all pairs of a group.
+
+Near copies come in groups of thousands. To link such a group, every member is
+first compared with one other per shared key. The components that this gives
+need no more pairs inside them: afterwards only members of different components
+meet.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import staged
@@ -32,3 +40,60 @@ def components(links: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def linked_groups(
+    entries: DataFrame,
+    near: Callable[[str, str], Column],
+    far: Callable[[str, str], Column],
+    verify: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Components of the nodes that share a ``token`` and pass ``verify``.
+
+    ``entries`` has one row per (``token``, ``node``) and any columns the tests
+    need. ``near`` and ``far`` take two aliases and say whether a pair is worth
+    verifying, in the first pass (each token's smallest entry with the others)
+    and in the second (entries of different components). ``verify`` keeps the
+    linked ones among distinct pairs (a, b). No link between two components is
+    lost: a pair of them has a member outside its token's largest component,
+    and all such members meet all others.
+
+    Returns ``node`` and ``component`` for every node with a link.
+    """
+    others = [c for c in entries.columns if c != "token"]
+    pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
+    pivots = entries.groupBy("token").agg(F.min(F.struct(*others)).alias("p")).select("token", "p.*")
+    star = (
+        entries.alias("x")
+        .join(pivots.alias("y"), "token")
+        .where((F.col("x.node") != F.col("y.node")) & near("x", "y"))
+        .select(*pair)
+        .distinct()
+    )
+    links = verify(star)
+    groups = components(links)
+    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = (
+        placed.groupBy("token", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("token")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
+        .where("parts > 1")
+        .select("token", F.col("top.component").alias("largest"))
+    )
+    placed = staged(placed.join(largest, "token"), "components")
+    across = (
+        placed.where("component != largest")
+        .alias("x")
+        .join(
+            placed.alias("y"),
+            (F.col("x.token") == F.col("y.token"))
+            & (F.col("x.component") != F.col("y.component"))
+            & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+            & far("x", "y"),
+        )
+        .select(*pair)
+        .distinct()
+    )
+    more = verify(across)
+    return groups if more.isEmpty() else components(links.unionByName(more))

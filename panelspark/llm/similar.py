@@ -4,11 +4,6 @@ Two sets that overlap enough share one of their rarest n-grams, so only those
 (each document's prefix) are joined. Lengths, positions in the prefix and a
 parity sketch of the whole set rule out most pairs before any text is fetched,
 and each remaining pair is verified once.
-
-Near copies come in groups of thousands. To link such a group without all its
-pairs, every document is first compared with one other per shared n-gram. The
-components that this gives need no more pairs inside them: afterwards only
-documents of different components meet.
 """
 
 from __future__ import annotations
@@ -20,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.components import components
+from panelspark.llm.components import linked_groups
 from panelspark.llm.hashing import mix, shingle_hashes
 from panelspark.llm.text import staged, table
 
@@ -139,51 +134,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     prefixes = heads.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
     repeated = prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
     shared = staged(
-        prefixes.join(repeated, "token").join(heads.select("doc_id", *sketch), "doc_id").dropDuplicates(["doc_id", "token"]),
+        prefixes.join(repeated, "token")
+        .join(heads.select("doc_id", *sketch), "doc_id")
+        .dropDuplicates(["doc_id", "token"])
+        .select("token", "n", F.col("doc_id").alias("node"), "pos", *[f"s{k}" for k in range(_SKETCH)]),
         "ngram-prefixes",
     )
 
-    pivots = shared.groupBy("token").agg(F.min(F.struct("n", "doc_id", *[f"s{k}" for k in range(_SKETCH)])).alias("p"))
-    star = (
-        shared.alias("x")
-        .join(pivots.select("token", "p.*").alias("y"), "token")
-        .where((F.col("x.doc_id") != F.col("y.doc_id")) & _may_match("x", "y", percent, positions=False))
-        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
-    links = _verified(star, texts, width, percent)
-    groups = components(links)
-
-    # Any pair of two components has a member outside the n-gram's largest one.
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    largest = (
-        placed.groupBy("token", "component")
-        .agg(F.count("*").alias("size"))
-        .groupBy("token")
-        .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
-        .where("parts > 1")
-        .select("token", F.col("top.component").alias("largest"))
-    )
-    placed = staged(placed.join(largest, "token"), "ngram-components")
-    across = (
-        placed.where("component != largest")
-        .alias("x")
-        .join(
-            placed.alias("y"),
-            (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-            & _may_match("x", "y", percent),
-        )
-        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(star, ["a", "b"], "left_anti")
+    groups = linked_groups(
+        shared,
+        near=lambda x, y: _may_match(x, y, percent, positions=False),
+        far=lambda x, y: _may_match(x, y, percent),
+        verify=lambda pairs: _verified(pairs, texts, width, percent),
     )
-    more = _verified(across, texts, width, percent)
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
     labelled = classes.join(groups, "node", "left").select(
         *[F.col(c).alias(f"_{c}") for c in digest], F.coalesce("component", "node").alias("component")
     )
