@@ -91,6 +91,7 @@ def _may_match(a: str, b: str, percent: int, positions: bool = True) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose n-gram sets are similar enough, by full comparison."""
+    pairs = staged(pairs, "ngram-pairs")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def sets(column):
@@ -106,6 +107,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    # The texts move once; after that only those that some pair needs.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = staged(texts.join(needed, "doc_id", "left_semi"), "ngram-texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return staged(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"), "ngram-links")
