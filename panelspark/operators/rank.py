@@ -14,16 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest table the ranking operators broadcast after counting it.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when a count shows at most ``max_rows`` rows;
-    otherwise unhinted, so the join shuffles."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _order(value: str, tiebreak: Sequence[str], descending: bool = True) -> list[Column]:
     v = F.col(value).desc() if descending else F.col(value).asc()
     return [v, *[F.col(t).asc() for t in tiebreak]]
@@ -91,8 +81,8 @@ def compare_rankings(
     cands = top_a.unionByName(top_b).distinct().join(df, [*group, entity])
     cands = cands.select(*group, F.col(entity).alias("_ce"), F.col(first).alias("_c1"), F.col(second).alias("_c2"))
     rows = df.select(*group, entity, first, second)
-    # At most 2k candidates per group; broadcast after a size check.
-    joined = rows.join(broadcast_if_small(cands), list(group))
+    # At most 2k candidates per group, whatever the size of the input.
+    joined = rows.join(F.broadcast(cands), list(group))
 
     def before(v, c):
         return (F.col(v) > F.col(c)) | ((F.col(v) == F.col(c)) & (F.col(entity) < F.col("_ce")))
@@ -136,8 +126,9 @@ def spread_row_number(
     order: Sequence[Column],
     out: str = "rank",
     partitions: int | None = None,
+    keep_partition: bool = False,
 ) -> DataFrame:
-    """``row_number`` within groups, for groups too large for one task.
+    """``row_number`` within groups of any size.
 
     ``order`` must be a total order within a group (end it with a unique
     column). Rows are range-partitioned on (group, order), so a large group
@@ -163,9 +154,10 @@ def spread_row_number(
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    # At most partitions + groups rows; broadcast after a size check.
-    numbered = tagged.join(broadcast_if_small(offsets), ["_pid", *group])
-    return numbered.withColumn(out, F.col("_mid") - F.col("_first") + F.col("_off") + 1).drop("_pid", "_mid", "_first", "_off")
+    # At most partitions + groups rows, whatever the size of the input.
+    numbered = tagged.join(F.broadcast(offsets), ["_pid", *group])
+    numbered = numbered.withColumn(out, F.col("_mid") - F.col("_first") + F.col("_off") + 1).drop("_mid", "_first", "_off")
+    return numbered if keep_partition else numbered.drop("_pid")
 
 
 def spread_rank(
@@ -176,55 +168,19 @@ def spread_rank(
     out: str = "rank",
     descending: bool = True,
 ) -> DataFrame:
-    """``rank`` (ties share the lowest position, the next rank skips) for
-    large groups: the spread row number of the first row of each tie."""
-    order = _order(value, tiebreak, descending)
-    numbered = spread_row_number(df.filter(F.col(value).isNotNull()), group, order, out="_rn")
-    firsts = numbered.groupBy(*group, value).agg(F.min("_rn").alias(out))
-    return numbered.join(firsts, [*group, value]).drop("_rn")
-
-
-# Above this many rows, a group is numbered across tasks instead of being
-# sorted by one window task.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows in the largest group: one aggregation with map-side partial counts."""
-    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
-def row_numbers(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    out: str = "rank",
-    max_group_rows: int = MAX_GROUP_ROWS,
-    largest: int | None = None,
-) -> DataFrame:
-    """``row_number`` within groups: a window while every group fits one task,
-    else ``spread_row_number``. ``largest`` skips measuring the largest group."""
-    if (largest if largest is not None else largest_group(df, group)) <= max_group_rows:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return spread_row_number(df, group, order, out=out)
-
+    """``rank`` (ties share the lowest position, the next rank skips) within
+    groups of any size: the row number of the first row of each tie.
 
-def ranks(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    tiebreak: Sequence[str],
-    out: str = "rank",
-    descending: bool = True,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """``rank`` within groups (ties share, next skips): a window while every
-    group fits one task, else ``spread_rank``."""
-    rows = df.filter(F.col(value).isNotNull())
-    if largest_group(rows, group) <= max_group_rows:
-        v = F.col(value).desc() if descending else F.col(value).asc()
-        return rows.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(v)))
-    return spread_rank(rows, group, value, tiebreak, out=out, descending=descending)
+    NULL values are not ranked. A value shared by much of a group lies in many
+    partitions; each looks up its own row of the small table of ties, so no
+    task meets all of it.
+    """
+    order = _order(value, tiebreak, descending)
+    numbered = spread_row_number(df.filter(F.col(value).isNotNull()), group, order, out="_rn", keep_partition=True)
+    ties = numbered.groupBy("_pid", *group, value).agg(F.min("_rn").alias("_start"))
+    first = F.min("_start").over(Window.partitionBy(*group, value))
+    ties = ties.select("_pid", *group, value, first.alias(out))
+    return numbered.join(ties, ["_pid", *group, value]).drop("_rn", "_pid")
 
 
 def top_entities(df: DataFrame, spec, period, measure: str, k: int = 5) -> DataFrame:
@@ -284,4 +240,4 @@ def rank_by_zscore(df: DataFrame, spec, measures, periods=None) -> DataFrame:
     z = zscore(rows, measures, group=(spec.period,), keep=(spec.entity, *raw))
     entries = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("zscore"), F.col(r).alias("_raw")) for m, r in zip(measures, raw)]
     long = z.select(spec.period, spec.entity, F.inline(F.array(*entries)))
-    return ranks(long.filter(F.col("zscore").isNotNull()), (spec.period, "measure"), "_raw", (spec.entity,)).drop("_raw")
+    return spread_rank(long.filter(F.col("zscore").isNotNull()), (spec.period, "measure"), "_raw", (spec.entity,)).drop("_raw")

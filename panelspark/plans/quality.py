@@ -49,7 +49,8 @@ def count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     Violent crime is compared with homicide, rape (the revised count where
     reported, else the legacy one), robbery and aggravated assault; property
     crime with burglary, larceny and motor vehicle theft. One row per
-    (year, area_code, total) that differs, with both figures.
+    (year, area_code, total) that differs, with both figures; a total with a
+    missing part cannot be checked.
     """
     rows = cleaned(spark, data_dir).withColumn("rape_final", F.coalesce("rape_revised", "rape_legacy"))
     checks = []
@@ -57,7 +58,7 @@ def count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         summed = sum((F.col(p) for p in parts[1:]), F.col(parts[0]))
         checks.append(F.struct(F.lit(total).alias("total"), F.col(total).alias("reported"), summed.alias("sum_of_parts")))
     long = rows.select("year", "area_code", F.inline(F.array(*checks)))
-    return long.filter(~F.col("reported").eqNullSafe(F.col("sum_of_parts"))).withColumn(
+    return long.filter(F.col("reported") != F.col("sum_of_parts")).withColumn(
         "difference", F.col("reported") - F.col("sum_of_parts")
     )
 

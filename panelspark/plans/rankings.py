@@ -81,15 +81,11 @@ def top5_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("measure", "area_code", F.col("rank_start").cast("int"), F.col("rank_end").cast("int"), "status")
 
 
-def rank_shift_between_years(
-    spark: SparkSession, data_dir: str, start: int = 1990, end: int = 2020, max_group_rows: int = R.MAX_GROUP_ROWS
-) -> DataFrame:
+def rank_shift_between_years(spark: SparkSession, data_dir: str, start: int = 1990, end: int = 2020) -> DataFrame:
     """Full rate rank of every area in two years per measure, and how far it moved.
 
     Only areas with a rate in both years are ranked. The two rates of an area
-    are paired by one aggregation; each ranking is a window, or a
-    range-partitioned row number across many tasks once a measure holds more
-    than ``max_group_rows`` areas.
+    are paired by one aggregation; each ranking numbers the areas across tasks.
     """
     long = to_long(select_periods(areas(rates(spark, data_dir)), (start, end)), ("year", "area_code"), MEASURES, drop_nulls=True)
     paired = long.groupBy("measure", "area_code").agg(
@@ -98,13 +94,8 @@ def rank_shift_between_years(
     ).filter(F.col("v_start").isNotNull() & F.col("v_end").isNotNull())
     order_start = [F.col("v_start").desc(), F.col("area_code")]
     order_end = [F.col("v_end").desc(), F.col("area_code")]
-    from panelspark.session import checkpoint_root
-
-    checkpoint_root(spark)
-    paired = paired.checkpoint()
-    largest = R.largest_group(paired, ("measure",))
-    ranked = R.row_numbers(paired, ("measure",), order_start, "rank_start", max_group_rows, largest)
-    ranked = R.row_numbers(ranked, ("measure",), order_end, "rank_end", max_group_rows, largest)
+    ranked = R.spread_row_number(paired, ("measure",), order_start, "rank_start")
+    ranked = R.spread_row_number(ranked, ("measure",), order_end, "rank_end")
     return ranked.select(
         "measure",
         "area_code",

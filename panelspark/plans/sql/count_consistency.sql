@@ -5,4 +5,4 @@ c AS (
   SELECT year, area_code, 'property_crime' AS total, property_crime AS reported, burglary + larceny + motor_vehicle_theft AS sum_of_parts FROM r
 )
 SELECT year, area_code, total, reported, sum_of_parts, reported - sum_of_parts AS difference
-FROM c WHERE reported IS DISTINCT FROM sum_of_parts
+FROM c WHERE reported <> sum_of_parts

@@ -59,6 +59,8 @@ def decode_payloads(payloads: DataFrame, id_col: str = "payload_id", body: str =
     staged = payloads.select(F.col(id_col).alias("payload_id"), lines.alias("_lines"))
     good = F.element_at(F.col("_lines"), 1) == F.lit(",".join(EXPORT_HEADER))
     data = F.when(good & (F.size("_lines") > 1), F.slice(F.col("_lines"), 2, F.size("_lines") - 1))
+    # A payload with a header alone is good and has no rows.
+    staged = staged.filter(~F.coalesce(good & (F.size("_lines") == 1), F.lit(False)))
     exploded = staged.select("payload_id", F.posexplode_outer(data).alias("_pos", "_line"))
     withp = with_fields(exploded, "_line", n)
     keep = F.col("_line").isNull() | (field_count(F.col("_line")) == n)

@@ -31,7 +31,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("panelspark.output.dir", f"{scratch}/out")
+        .config("spark.panelspark.output.dir", f"{scratch}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

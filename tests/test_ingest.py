@@ -81,9 +81,9 @@ def test_ingest_release_lines(spark, jobs, tables, scratch):
         assert r.caveats == f["caveats"]
         for c in NUMS:
             assert getattr(r, c) == (None if f[c] is None else int(f[c]))
-    from panelspark.session import dataset_output
+    from panelspark.session import dataset_output, latest
 
-    q = spark.read.parquet(dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines")).collect()
+    q = latest(spark, dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines")).collect()
     assert {(r.file_name, r.line_no): r.reason for r in q} == bad
 
 
@@ -209,3 +209,32 @@ def test_approx_quantiles_rank_error(spark, jobs):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, "quantile must be one of the group's values"
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_ingest_jobs_at_the_same_time_and_results_kept(spark):
+    """Two runs write side by side; a result from before stays readable."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from panelspark.plans import ingest
+
+    data = f"{data_root()}/sf0.001"
+    before = ingest.ingest_release_lines(spark, data)
+    rows = before.count()
+    with ThreadPoolExecutor(4) as pool:
+        merged = [pool.submit(lambda: ingest.apply_release_upsert(spark, data).count()) for _ in range(2)]
+        valid = [pool.submit(lambda: ingest.ingest_release_lines(spark, data).count()) for _ in range(2)]
+        assert {v.result() for v in valid} == {rows}
+        assert len({m.result() for m in merged}) == 1
+    assert before.count() == rows
+
+
+def test_failed_write_leaves_the_version_before(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from panelspark.session import latest, materialize
+
+    path = f"{scratch}/versions"
+    materialize(spark.range(5), path)
+    with pytest.raises(Exception):
+        materialize(spark.range(9).select(F.raise_error(F.lit("stop")).alias("id")), path)
+    assert latest(spark, path).count() == 5

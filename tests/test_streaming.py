@@ -69,9 +69,9 @@ def test_release_stream_survives_restart(spark, scratch):
         q.awaitTermination()
     expected = ingest.apply_release_upsert(spark, f"{data_root()}/{tables}")
     assert_same_rows(rows(SR.read_merged(spark, paths).collect()), rows(expected.collect()))
-    from panelspark.session import dataset_output
+    from panelspark.session import dataset_output, latest
 
-    batch_quarantine = spark.read.parquet(dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines"))
+    batch_quarantine = latest(spark, dataset_output(spark, f"{data_root()}/{tables}", "quarantine", "release_lines"))
     assert_same_rows(rows(SR.read_quarantine(spark, paths).collect()), rows(batch_quarantine.collect()))
 
 

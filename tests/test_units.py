@@ -203,7 +203,8 @@ def test_top_partners_match_full_pairs(spark):
     values = {(f"e{i:02d}", "m"): list(rng.integers(0, 5, 6).astype(float)) for i in range(60)}
     long = _series_long(spark, values, list(range(6)))
     full = CO.series_correlations(long, ("entity", "measure"), ("se", "sm"), ("de", "dm"), block_size=16)
-    expected = top_k(full.filter("NOT (se = de AND sm = dm)"), ("se", "sm"), "correlation", ("de", "dm"), k=5)
+    full = full.selectExpr("*", "round(correlation, 12) AS tied")  # equal values differ in their last bits
+    expected = top_k(full.filter("NOT (se = de AND sm = dm)"), ("se", "sm"), "tied", ("de", "dm"), k=5)
     top = CO.series_correlations(long, ("entity", "measure"), ("se", "sm"), ("de", "dm"), block_size=16, top=5)
     cols = ["se", "sm", "rank", "de", "dm", "correlation"]
     assert sorted(map(tuple, top.select(cols).collect())) == sorted(map(tuple, expected.select(cols).collect()))
@@ -274,16 +275,45 @@ def test_no_nan_leaks(spark):
     assert r.m_a is None or not math.isnan(r.m_a)
 
 
-@pytest.mark.parametrize("name", ["rank_shift_between_years", "zscore_ranks", "rate_percentiles_by_year"])
-def test_spread_ranking_equals_window(spark, jobs, name):
-    """Forcing the range-partitioned numbering gives the window's result."""
-    from tests.conftest import data_root
-    from tests.helpers import assert_same_rows, rows
+def test_spread_rank_equals_window_with_a_hot_tie(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelspark.operators import rank as R
+
+    rows = [(i % 2, 0 if i % 3 else i % 50, i) for i in range(3000)] + [(0, None, 9999)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    window = Window.partitionBy("g").orderBy(F.desc("v"))
+    expected = df.where("v is not null").withColumn("rank", F.rank().over(window)).collect()
+    got = R.spread_rank(df, ("g",), "v", ("id",)).select("g", "v", "id", "rank").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_correlation_of_a_small_spread_and_of_ties(spark):
+    from panelspark.operators.correlate import series_correlations
+
+    up = {y: 1_000_000 + y % 2 for y in range(1, 12)}
+    series = {"far": {0: 0} | up, "near": {y: y % 2 for y in up}, "flat": {y: 7 for y in range(12)}}
+    series |= {f"copy{k}": {y: (k + 0.1) * (y % 2) for y in up} for k in range(6)}
+    long = spark.createDataFrame([(s, "m", y, float(v)) for s, vs in series.items() for y, v in vs.items()], "s string, m string, period int, value double")
+    names = (("s", "m"), ("s", "m"), ("t", "n"))
+    r = {(x.s, x.t): x.correlation for x in series_correlations(long, *names).collect()}
+    assert abs(r["far", "near"] - 1) < 1e-12 and abs(r["near", "far"] - 1) < 1e-12
+    assert all(r["flat", s] is None and r[s, "flat"] is None for s in series)
+    for size in (2, 4, 2048):
+        top = series_correlations(long, *names, top=3, block_size=size).where("s = 'copy3'").collect()
+        assert sorted(x.t for x in top) == ["copy0", "copy1", "copy2"]
+
+
+def test_header_only_payload_has_no_rows(spark):
+    import base64
+
+    from panelspark.sources.payloads import EXPORT_HEADER, decode_payloads
 
-    data_dir = f"{data_root()}/odd"
-    window = jobs[name](spark, data_dir)
-    spread = jobs[name](spark, data_dir, max_group_rows=10)
-    assert_same_rows(rows(spread.collect()), rows(window.collect()))
+    body = lambda text: base64.b64encode(text.encode()).decode()
+    header = ",".join(EXPORT_HEADER) + "\n"
+    df = spark.createDataFrame([(1, body(header)), (2, "{}"), (3, body(header + "2000,A,1,1,1,1,1,1,1,1,1,1.5\n"))], "payload_id long, body string")
+    assert [(r.payload_id, r.row_no) for r in decode_payloads(df).orderBy("payload_id").collect()] == [(2, None), (3, 1)]
 
 
 def test_top_entities_and_top_lists(unit):
