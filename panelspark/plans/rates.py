@@ -107,3 +107,64 @@ def population_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def rate_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in the national rate comes from each state.
+
+    A state's contribution is the change of its cases per national inhabitant.
+    It splits into a population effect (people moved to a state with this rate)
+    and a rate effect (the state's own rate changed). The effects add up to the
+    contribution, and the contributions to the national change.
+    """
+    rows = areas(prepared(spark, data_dir)).filter(F.col("state_abbr") != TOTAL)
+    long = to_long(rows, ("year", "state_abbr", "population"), MEASURES, drop_nulls=True)
+    # At most years x measures x states rows from here on.
+    state = long.groupBy("year", "measure", "state_abbr").agg(
+        F.sum(F.col("value").cast("double")).alias("c"), F.sum(F.col("population").cast("double")).alias("p")
+    )
+    nation = state.groupBy("year", "measure").agg(F.sum("c").alias("nc"), F.sum("p").alias("np")).filter("np > 0")
+    none = F.lit(0.0)
+    now = state.select("year", "measure", "state_abbr", "c", "p", none.alias("c0"), none.alias("p0"))
+    before = state.select((F.col("year") + 1).alias("year"), "measure", "state_abbr", none, none, "c", "p")
+    both = now.union(before).groupBy("year", "measure", "state_abbr").agg(*[F.sum(x).alias(x) for x in ("c", "p", "c0", "p0")])
+    earlier = nation.select((F.col("year") + 1).alias("year"), "measure", F.col("nc").alias("nc0"), F.col("np").alias("np0"))
+    joined = both.join(nation, ["year", "measure"]).join(earlier, ["year", "measure"])
+    contribution = F.expr("c / np - c0 / np0")
+    lived = F.expr("p > 0 AND p0 > 0")
+    return joined.select(
+        F.col("year").cast("int").alias("year"),
+        "measure",
+        "state_abbr",
+        F.expr("nc / np - nc0 / np0").alias("national_change"),
+        contribution.alias("contribution"),
+        F.when(lived, F.expr("(p / np - p0 / np0) * (try_divide(c, p) + try_divide(c0, p0)) / 2"))
+        .otherwise(contribution)
+        .alias("population_effect"),
+        F.when(lived, F.expr("(try_divide(c, p) - try_divide(c0, p0)) * (p / np + p0 / np0) / 2"))
+        .otherwise(0.0)
+        .alias("rate_effect"),
+    )
+
+
+def smoothed_area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area rates drawn towards the overall rate as far as chance explains them.
+
+    In a small population one case more or less moves the rate a lot. Per year
+    and measure, the spread between areas beyond such chance is estimated; an
+    area keeps as much of its distance from the overall rate as this spread has
+    in its total variance.
+    """
+    rows = areas(rates(spark, data_dir)).filter(F.col("population") > 0)
+    long = to_long(rows, ("year", "area_code", "population"), MEASURES, value="rate", drop_nulls=True)
+    group = ["year", "measure"]
+    # One row per year and measure each time.
+    means = long.groupBy(*group).agg(F.expr("sum(population * rate) / sum(population)").alias("m"))
+    centred = long.join(F.broadcast(means), group)
+    spread = centred.groupBy(*group).agg(
+        F.expr("greatest(sum(population * (rate - m) * (rate - m)) / sum(population) - first(m) / avg(population), 0.0)").alias("v")
+    )
+    kept = F.expr("CASE WHEN m = 0 THEN 0.0 ELSE m + (rate - m) * v / (v + m / population) END")
+    return centred.join(F.broadcast(spread), group).select(
+        "year", "area_code", "measure", "population", "rate", kept.alias("smoothed_rate")
+    )
