@@ -90,3 +90,33 @@ def shingle_hashes(texts: Iterable[str | None], width: int) -> Iterator[tuple[in
                 h = mix(h * np.uint64(5) + w)
             out[ends[i] - 1] = h[0]
         yield first, out, counts
+
+
+def _text_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text number, shingle hash) pairs, as two arrays in order."""
+    found = [(h, n) for _, h, n in shingle_hashes(texts, width)]
+    hashes = np.concatenate([h for h, _ in found])
+    owner = np.repeat(np.arange(len(texts)), np.concatenate([n for _, n in found]))
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return owner[new], hashes[new]
+
+
+def similar_enough(a: list[str], b: list[str], width: int, percent: int) -> np.ndarray:
+    """Whether the shingle sets of a[i] and b[i] overlap by ``percent`` percent
+    of their union; compared for about 4 MB of texts at a time."""
+    keep = np.zeros(len(a), dtype=bool)
+    step = np.cumsum([len(x or "") + len(y or "") for x, y in zip(a, b)]) // (2 * _CHUNK) if len(a) else []
+    for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(step)) + 1) if len(a) else []:
+        x = _text_sets([a[i] for i in part], width)
+        y = _text_sets([b[i] for i in part], width)
+        owner, hashes = np.concatenate([x[0], y[0]]), np.concatenate([x[1], y[1]])
+        order = np.lexsort((hashes, owner))
+        owner, hashes = owner[order], hashes[order]
+        same = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+        both = np.bincount(owner[1:][same], minlength=len(part))
+        either = np.bincount(owner, minlength=len(part)) - both
+        keep[part] = (both > 0) & (100 * both >= percent * either)
+    return keep

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import linked_groups
-from panelspark.llm.hashing import chunks, mix, shingle_hashes, word_hashes
+from panelspark.llm.hashing import chunks, mix, similar_enough, word_hashes
 from panelspark.llm.text import staged, table
 
 
@@ -93,16 +93,9 @@ def paragraphs(docs: DataFrame, reach: int, min_words: int, width: int, bands: i
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def sets(column):
-            for _, hashes, counts in shingle_hashes((x.decode("utf-8", "replace") for x in column), width):
-                yield from map(np.unique, np.split(hashes, np.cumsum(counts)[:-1]))
-
         for batch in batches:
-            keep = []
-            for x, y in zip(sets(batch["text_a"]), sets(batch["text_b"])):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            a, b = ([x.decode("utf-8", "replace") for x in batch[c]] for c in ("text_a", "text_b"))
+            yield batch.loc[similar_enough(a, b, width, percent), ["a", "b"]]
 
     a = texts.select(F.col("node").alias("a"), F.col("passage").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("passage").alias("text_b"))

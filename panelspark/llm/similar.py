@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import linked_groups
-from panelspark.llm.hashing import mix, shingle_hashes
+from panelspark.llm.hashing import mix, shingle_hashes, similar_enough
 from panelspark.llm.text import staged, table
 
 _BUCKETS = 18  # bits; the table of n-gram counts has a fixed size of 2^18
@@ -94,17 +94,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     pairs = staged(pairs, "ngram-pairs")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def sets(column):
-            for _, hashes, counts in shingle_hashes(column, width):
-                ends = np.cumsum(counts)
-                for start, end in zip(ends - counts, ends):
-                    yield np.unique(hashes[start:end])
-
         for batch in batches:
-            keep = []
-            for x, y in zip(sets(batch["text_a"]), sets(batch["text_b"])):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+            keep = similar_enough(batch["text_a"].tolist(), batch["text_b"].tolist(), width, percent)
             yield batch.loc[keep, ["a", "b"]]
 
     # The texts move once; after that only those that some pair needs.
