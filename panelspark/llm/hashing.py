@@ -29,12 +29,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _powers(base: int, n: int, known: dict = {}) -> np.ndarray:  # noqa: B006 - kept between calls
-    have = known.get(base)
+_tables: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64; the tables are kept between calls."""
+    have = _tables.get(base)
     if have is None or len(have) < n:
         have = np.ones(max(n, _CHUNK * 2), dtype=np.uint64)
         have[1:] = np.uint64(base)
-        have = known[base] = np.cumprod(have, dtype=np.uint64)
+        have = _tables[base] = np.cumprod(have, dtype=np.uint64)
     return have[:n]
 
 
