@@ -13,22 +13,26 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.text import staged
 
-_QUOTE = r"^\s*>"
+# Lines end at \n alone; a quoted one starts with ``>``, blanks before it allowed.
+_QUOTED_LINE = r"(?md)^[^\S\n]*>.*\n?"
+_OWN_LINE = r"(?md)^(?![^\S\n]*>).*\n?"
+_MARK = r"(?md)^[^\S\n]*> ?"
 
 
-def _passage_hash(lines: Column) -> Column:
-    """Hash of lines without case, quote spacing and white space; NULL if nothing is left."""
-    plain = F.lower(F.regexp_replace(F.array_join(lines, "\n"), r"\s+", ""))
+def _passage_hash(text: Column) -> Column:
+    """Hash of a text without case and white space; NULL if nothing is left."""
+    plain = F.lower(F.regexp_replace(text, r"\s+", ""))
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def _unquoted(lines: Column) -> Column:
+def _unquoted(text: Column) -> Column:
     """Quoted lines without their outermost ``>``."""
-    return F.transform(F.filter(lines, lambda x: x.rlike(_QUOTE)), lambda x: F.regexp_replace(x, _QUOTE + " ?", ""))
+    return F.regexp_replace(F.regexp_replace(text, _OWN_LINE, ""), _MARK, "")
 
 
-def _own(lines: Column) -> Column:
-    return F.filter(lines, lambda x: ~x.rlike(_QUOTE))
+def _own(text: Column) -> Column:
+    """The lines that quote nothing."""
+    return F.regexp_replace(text, _QUOTED_LINE, "")
 
 
 def linked_conversations(messages: DataFrame) -> DataFrame:
@@ -46,14 +50,13 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     Rows that repeat an id are one message and come out as often as they came.
     """
     added = ["parent_id", "conversation_id", "depth", "own_text"]
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
     hashed = staged(
         messages.where("message_id is not null").select(
             "message_id",
-            _passage_hash(lines).alias("whole"),
-            _passage_hash(_own(lines)).alias("own"),
-            _passage_hash(_unquoted(lines)).alias("quote"),
-            _passage_hash(_own(_unquoted(lines))).alias("quoted"),
+            _passage_hash(F.col("text")).alias("whole"),
+            _passage_hash(_own(F.col("text"))).alias("own"),
+            _passage_hash(_unquoted(F.col("text"))).alias("quote"),
+            _passage_hash(_own(_unquoted(F.col("text")))).alias("quoted"),
         ),
         "quote-hashes",
     )
@@ -87,14 +90,16 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         )
     placed = parents.join(tops, "message_id")
     rest = [c for c in messages.columns if c not in added]
+    # Without the quotes a text is short: where only that is asked for, only that is shuffled.
+    own = F.btrim(_own(F.col("text")), F.lit(" \n\r\t"))
     return (
-        messages.select(*rest)
+        messages.select(*rest, own.alias("own_text"))
         .join(placed, "message_id", "left")
         .select(
             *rest,
             "parent_id",
             F.coalesce("top", "message_id").alias("conversation_id"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
-            F.when(F.col("text").isNotNull(), F.btrim(F.array_join(_own(lines), "\n"), F.lit(" \n\r\t"))).alias("own_text"),
+            "own_text",
         )
     )
