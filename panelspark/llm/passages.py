@@ -128,9 +128,10 @@ def repeated_passages(
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     found = staged(paragraphs(docs, reach, min_words, width, bands, 2), "passages")
     # Equal paragraphs are one node; only nodes that meet others need their text.
-    entries = found.select("node", F.explode("bands").alias("token")).distinct()
-    met = entries.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    entries = staged(entries.join(met, "token").select("token", "node"), "passage-bands")
+    entries = found.select("node", F.explode("bands").alias("token"))
+    met = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    met = met.where("low < high").select("token")
+    entries = staged(entries.join(met, "token").select("token", "node").distinct(), "passage-bands")
     spots = found.join(entries.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("at")
     )
