@@ -23,10 +23,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     writer.parquet(f"{root}/batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """Hadoop paths that match a glob pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath() for status in found or []]
+
+
+def finished_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders of the batches written to their end, by batch id."""
+    folders = [marker.getParent() for marker in _matches(spark, f"{root}/batch_id=*/_SUCCESS")]
+    return {int(f.getName().split("=", 1)[1]): f.toString() for f in folders}
 
 
 def current(spark: SparkSession, root: str, keys: Sequence[str], schema=None, years=None) -> DataFrame | None:
@@ -35,12 +42,13 @@ def current(spark: SparkSession, root: str, keys: Sequence[str], schema=None, ye
     ``years`` restricts the read to those year partitions. Returns None while
     nothing has been written yet.
     """
-    if not _exists(spark, root):
+    folders = finished_batches(spark, root)
+    if not folders:
         return None
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(root)
+    df = reader.parquet(*folders.values())
     if years is not None:
         df = df.filter(F.col("year").isin(list(years)))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -48,17 +56,13 @@ def current(spark: SparkSession, root: str, keys: Sequence[str], schema=None, ye
 
 
 def _snapshot_folders(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
-    """Newest snapshot folder of each year (``batch_id`` below ``before``)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/year=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
+    """Newest finished snapshot folder of each year (``batch_id`` below ``before``)."""
+    finished = finished_batches(spark, root)
     newest: dict[int, tuple[int, str]] = {}
-    for status in found:
-        path = status.getPath()
+    for path in _matches(spark, f"{root}/batch_id=*/year=*"):
         year = int(path.getName().split("=", 1)[1])
         batch = int(path.getParent().getName().split("=", 1)[1])
-        if before is not None and batch >= before:
+        if batch not in finished or before is not None and batch >= before:
             continue
         if year not in newest or batch > newest[year][0]:
             newest[year] = (batch, path.toString())

@@ -173,7 +173,7 @@ def read_national(spark: SparkSession, paths: EstimatePaths) -> DataFrame:
 def read_top5(spark: SparkSession, paths: EstimatePaths) -> DataFrame:
     """The top five of each year from the last batch that recomputed that year."""
     root = paths.top5
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.option("basePath", root).parquet(*changelog.finished_batches(spark, root).values())
     last = df.groupBy("year").agg(F.max("batch_id").alias("batch_id"))
     rows = df.join(last, ["year", "batch_id"]).filter(F.col("measure").isNotNull())
     return rows.select("year", "measure", "rank", "area_code", "rate")

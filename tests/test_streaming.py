@@ -109,3 +109,19 @@ def test_estimates_stream_stopped_mid_run(spark, scratch):
     expected = preparation.clean_estimates(spark, f"{data_root()}/{tables}")
     assert_same_rows(rows(ES.read_latest(spark, paths).collect()), rows(expected.collect()))
     assert_same_rows(rows(ES.read_national(spark, paths).collect()), rows(ES.national_totals(expected).collect()))
+
+
+def test_unfinished_batches_are_skipped(spark, scratch):
+    import os
+    import tempfile
+
+    from panelspark.streaming import changelog
+
+    root, key = tempfile.mkdtemp(dir=scratch), ("year", "area_code")
+    for batch, value in enumerate((1, 2)):
+        df = spark.createDataFrame([(2000, "A", value)], "year int, area_code string, v int")
+        changelog.write_snapshot(df, root, batch, key, [2000])
+    read = lambda: [changelog.read_snapshots(spark, root).first().v, changelog.current(spark, root, key).first().v]
+    assert read() == [2, 2]
+    os.remove(f"{root}/batch_id=1/_SUCCESS")  # as if the write had stopped half-way
+    assert read() == [1, 1]
