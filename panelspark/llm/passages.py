@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import linked_groups
-from panelspark.llm.hashing import chunks, mix, similar_enough, word_hashes
+from panelspark.llm.hashing import chunks, mix, shingle_hashes, similar_enough, word_hashes
 from panelspark.llm.text import staged, table
 
 
@@ -91,6 +92,34 @@ def paragraphs(docs: DataFrame, reach: int, min_words: int, width: int, bands: i
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 
+def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """``texts`` with the distinct hashes of each passage's shingles."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = []
+            for _, hashes, counts in shingle_hashes([x.decode("utf-8", "replace") for x in batch["passage"]], width):
+                sets += [np.unique(h).view(np.int64) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+            yield batch.assign(shingles=sets)
+
+    return texts.mapInPandas(hashed, "node long, passage binary, shingles array<long>")
+
+
+def _comparable(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``entries`` with ``size`` (shingles of the node) and ``common`` (those that
+    another node has too), without nodes that have too few of the latter.
+
+    Where a copied passage begins or ends, a paragraph mixes it with the text
+    around. Such paragraphs meet by the thousand without being alike.
+    """
+    shingles = texts.select("node", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = texts.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
+    sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    return staged(entries.join(sizes.where(f"100 * common >= {percent} * size"), "node"), "passage-comparable")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,21 +156,39 @@ def repeated_passages(
     bands = tuned_bands(percent / 100, recall)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     found = staged(paragraphs(docs, reach, min_words, width, bands, 2), "passages")
-    # Equal paragraphs are one node; only nodes that meet others need their text.
-    entries = found.select("node", F.explode("bands").alias("token"))
-    met = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    met = met.where("low < high").select("token")
-    entries = staged(entries.join(met, "token").select("token", "node").distinct(), "passage-bands")
-    spots = found.join(entries.select("node").distinct(), "node").groupBy("node").agg(
+    # Equal paragraphs are one node, and a node's bands are compared once however
+    # often it occurs. From here on only nodes count that several documents hold
+    # or that meet others in a band.
+    keys = [F.first(F.get("bands", F.lit(k))).alias(f"b{k}") for k in range(bands)]
+    nodes = found.groupBy("node").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated"), *keys)
+    by_token = W.partitionBy("token").orderBy("node")
+    marked = staged(
+        nodes.select("node", "repeated", F.explode(F.array([f"b{k}" for k in range(bands)])).alias("token"))
+        .withColumn("met", F.coalesce(F.lag("node").over(by_token), F.lead("node").over(by_token)).isNotNull())
+        .where("met or repeated"),
+        "passage-bands",
+    )
+    entries = marked.where("met").select("token", "node")
+    found = staged(
+        found.select("doc_id", "start", "end", "node").join(marked.select("node").distinct(), "node", "left_semi"),
+        "passage-places",
+    )
+    spots = found.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("at")
     )
     texts = staged(
         spots.select("node", "at.*")
         .join(docs.dropDuplicates(["doc_id"]), "doc_id")
-        .select("node", F.expr("substring(encode(text, 'UTF-8'), int(start + 1), int(end - start))").alias("passage")),
+        .select("node", F.expr("substring(encode(text, 'UTF-8'), int(start + 1), int(end - start))").alias("passage"))
+        .transform(_with_shingles, width),
         "passage-texts",
     )
-    likely = lambda x, y: F.lit(True)
+    entries = _comparable(entries, texts, percent)
+
+    def likely(x, y):
+        common = F.least(f"{x}.common", f"{y}.common")  # the most that the two can share
+        return 100 * common >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size") - common)
+
     groups = linked_groups(entries, likely, likely, lambda pairs: _verified(pairs, texts, width, percent))
     member = found.join(groups, "node", "left").select(
         "doc_id", "start", "end", F.coalesce("component", "node").alias("group_id")
