@@ -1,9 +1,10 @@
 """Repeated passages, found by MinHash banding of paragraphs.
 
-Copied passages start and end anywhere, so a text is cut where its own words
-say so: after each word whose hash is the smallest around. The same passage
-then falls into the same paragraphs wherever it stands. Paragraphs that agree
-in a band of their MinHash signature are compared in full.
+Each line of a text is a paragraph and is compared whole. Copied passages can
+also start and end inside a line, so a text is cut a second time where its own
+words say so: after each word whose hash is the smallest around. The same
+passage then falls into the same pieces wherever it stands. Lines, and pieces,
+that agree in a band of their MinHash signature are compared in full.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
 
 
 def _cuts(words: np.ndarray, doc: np.ndarray, reach: int) -> np.ndarray:
-    """Index of each paragraph's first word: documents' starts, and the words
+    """Index of each piece's first word: documents' starts, and the words
     after a hash that is smaller than those of its ``reach`` neighbours."""
     low = np.ones(len(words), dtype=bool)
     for k in range(1, reach + 1):
@@ -39,8 +40,9 @@ def _cuts(words: np.ndarray, doc: np.ndarray, reach: int) -> np.ndarray:
 
 
 def paragraphs(docs: DataFrame, reach: int, min_words: int, width: int, bands: int, rows: int) -> DataFrame:
-    """Paragraphs of at least ``min_words`` words: ``doc_id``, byte span
-    ``start`` and ``end`` in the text, a hash ``node`` of the words, ``bands``."""
+    """All lines with a word, and pieces of at least ``min_words`` words:
+    ``doc_id``, byte span ``start`` and ``end`` in the text, a hash ``node`` of
+    the words (odd for pieces, even for lines), ``bands``."""
     seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,35 +51,42 @@ def paragraphs(docs: DataFrame, reach: int, min_words: int, width: int, bands: i
             for first, run in chunks(batch["text"], lower=True):
                 data = b"\n".join(run)
                 words, at = word_hashes(data)
-                if len(words) < max(min_words, width):
+                if not len(words):
                     continue
                 edges = np.cumsum([0, *[len(x) + 1 for x in run]])
                 doc = np.searchsorted(edges, at, side="right") - 1
-                begin = _cuts(words, doc, reach)
-                end = np.append(begin[1:], len(words))
-                long = end - begin >= max(min_words, width)
-                begin, end = begin[long], end[long]
-                if not len(begin):
-                    continue
-                grams = np.zeros(len(words) - width + 1, dtype=np.uint64)
+                breaks = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), len(data))
+                line = np.searchsorted(breaks, at)
+                lines = np.flatnonzero(np.diff(line, prepend=-1))
+                pieces = _cuts(words, doc, reach)
+                begin = np.concatenate([lines, pieces])
+                end = np.concatenate([lines[1:], [len(words)], pieces[1:], [len(words)]])
+                piece = np.arange(len(begin)) >= len(lines)
+                kept = ~piece | (end - begin >= max(min_words, width))
+                begin, end, piece = begin[kept], end[kept], piece[kept].astype(np.uint64)
+                grams = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
                 for k in range(width):
                     grams = mix(grams * np.uint64(3) + words[k : k + len(grams)])
                 # reduceat takes [begin, last gram of the paragraph) and, in between, what is skipped.
-                spans = np.stack([begin, end - width + 1], axis=1).ravel()
+                wide = end - begin >= width
+                spans = np.stack([begin[wide], end[wide] - width + 1], axis=1).ravel()
                 grams = np.append(grams, np.uint64(2**64 - 1))
                 lowest = np.stack([np.minimum.reduceat(mix(grams ^ s), spans)[::2] for s in seeds])
-                keys = np.zeros((bands, len(begin)), dtype=np.uint64)
-                for b in range(bands):
-                    for r in range(rows):
-                        keys[b] = mix(keys[b] * np.uint64(3) + lowest[b * rows + r] + np.uint64(b))
                 total = np.zeros(len(words) + 1, dtype=np.uint64)
                 place = np.arange(len(words), dtype=np.uint64)
                 weights = np.full(len(words), 0x9E3779B97F4A7C15, dtype=np.uint64).cumprod(dtype=np.uint64)
                 inverse = np.full(len(words), pow(0x9E3779B97F4A7C15, -1, 1 << 64), dtype=np.uint64).cumprod(dtype=np.uint64)
                 np.cumsum(words * weights, out=total[1:])
                 node = mix((total[end] - total[begin]) * inverse[place[begin].astype(np.int64)])
-                stop = np.append(at, len(data) + 1)[end]
-                stop = np.minimum(stop, edges[doc[begin] + 1]) - 1
+                node = (node & ~np.uint64(1)) | piece
+                # A line without a full shingle is like its equals only.
+                keys = np.stack([mix(node + np.uint64(b)) for b in range(bands)])
+                for b in range(bands):
+                    key = piece[wide]
+                    for r in range(rows):
+                        key = mix(key * np.uint64(3) + lowest[b * rows + r] + np.uint64(b))
+                    keys[b, wide] = key
+                stop = np.minimum(np.append(at, len(data) + 1)[end] - 1, breaks[line[end - 1]])
                 yield pd.DataFrame(
                     {
                         "doc_id": ids[first + doc[begin]],
@@ -109,11 +118,14 @@ def _comparable(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     """``entries`` with ``size`` (shingles of the node) and ``common`` (those that
     another node has too), without nodes that have too few of the latter.
 
-    Where a copied passage begins or ends, a paragraph mixes it with the text
-    around. Such paragraphs meet by the thousand without being alike.
+    Where a copied passage begins or ends, a piece mixes it with the text
+    around. Such pieces meet by the thousand without being alike. Lines count
+    for lines and pieces for pieces, as a piece shares all it has with its line.
     """
     shingles = texts.select("node", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    holders = shingles.groupBy("shingle", F.col("node").bitwiseAND(1)).agg(
+        F.min("node").alias("node"), F.max("node").alias("last")
+    )
     own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
     sizes = texts.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
     sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
@@ -142,16 +154,19 @@ def repeated_passages(
     """Paragraphs that several documents share, exactly or nearly.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
-    Paragraphs have about ``2 * reach`` words; two are alike when their sets of
+    Paragraphs are the lines of a text, however short, and pieces of about
+    ``2 * reach`` words, at least ``min_words``, for passages that start inside
+    a line. Two lines, or two pieces, are alike when their sets of
     ``width``-word shingles overlap by ``percent`` percent. Pairs just that
-    similar are found with the chance ``recall``, equal ones always.
+    similar are found with the chance ``recall``, equal ones always. Of a short
+    passage inside different lines, a part or all can go unnoticed.
 
     Returns one row per paragraph whose group spans two documents or more:
     ``doc_id``, its span ``start`` to ``end`` in bytes of the UTF-8 text,
     ``component_id`` (the smallest doc_id of the group), ``group_id`` and
-    ``removed`` (false in that first document). NULL, empty and short texts
-    have no paragraphs; rows without an id are left out, and rows that repeat an
-    id count as one document.
+    ``removed`` (false in that first document). A line and its pieces are rows of
+    their own, so spans overlap. NULL and blank texts have no paragraphs; rows
+    without an id are left out, and rows that repeat an id count as one document.
     """
     bands = tuned_bands(percent / 100, recall)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")

@@ -38,6 +38,27 @@ def test_near_copies_fall_into_one_group(spark):
     assert all(sum(r.doc_id == i for r in out) > 20 for i in range(40))
 
 
+def test_lines_are_compared_whole(spark):
+    rnd = random.Random(5)
+    text = lambda n: [f"w{rnd.randrange(10**7)}" for _ in range(n)]
+    shared = {"one": 1, "three": 3, "nine": 9, "edited": 60}
+    shared = {name: text(n) for name, n in shared.items()}
+    docs = []
+    for i in range(20):
+        edited = [*shared["edited"][:30], f"edit{i}", *shared["edited"][31:]]
+        lines = [text(40), shared["one"], text(25), shared["three"], text(3), shared["nine"], edited, text(30)]
+        docs.append("\n\n".join(" ".join(x) for x in lines) + "\n")
+    out = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    found = {}
+    for r in out:
+        found.setdefault(docs[r.doc_id].encode()[r.start : r.end].decode(), set()).add((r.doc_id, r.component_id))
+    for name in ("one", "three", "nine"):
+        assert found[" ".join(shared[name])] == {(i, 0) for i in range(20)}
+    for i in range(20):
+        assert found[docs[i].split("\n\n")[6]] == {(i, 0)}
+        assert docs[i].split("\n\n")[0] not in found
+
+
 def test_empty_table_and_band_tuning(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     for recall in (0.5, 0.9, 0.98):
