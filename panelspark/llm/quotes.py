@@ -1,9 +1,10 @@
 """Conversations rebuilt from quoted replies.
 
-Mails and forum posts quote what they answer, line by line behind ``>``. The
-quote, one level taken off, is the earlier message itself, so its hash leads to
-the original; a shortened quote is matched by its first own passage. Following
-the links upwards gives each message its conversation and depth.
+Mails and forum posts quote what they answer, line by line behind ``>``, often
+only in part or between the lines of the answer. So the hashes of all quoted
+passages, at every level of quoting, are looked up among those of the messages
+themselves. Following the links upwards gives each message its conversation and
+depth.
 """
 
 from __future__ import annotations
@@ -11,23 +12,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import staged
+from panelspark.llm.text import let, staged
 
 # Lines end at \n alone; a quoted one starts with ``>``, blanks before it allowed.
 _QUOTED_LINE = r"(?md)^[^\S\n]*>.*\n?"
-_OWN_LINE = r"(?md)^(?![^\S\n]*>).*\n?"
-_MARK = r"(?md)^[^\S\n]*> ?"
 
 
-def _passage_hash(text: Column) -> Column:
-    """Hash of a text without case and white space; NULL if nothing is left."""
-    plain = F.lower(F.regexp_replace(text, r"\s+", ""))
-    return F.when(plain != "", F.xxhash64(plain))
+def _level(line: Column) -> Column:
+    """How many ``>`` a line without blanks starts with."""
+    return F.char_length(line) - F.char_length(F.ltrim(line, F.lit(">")))
 
 
-def _unquoted(text: Column) -> Column:
-    """Quoted lines without their outermost ``>``."""
-    return F.regexp_replace(F.regexp_replace(text, _OWN_LINE, ""), _MARK, "")
+def _level_passages(lines: Column, level: Column) -> Column:
+    """Hashes of what ``lines`` hold at one level of quoting.
+
+    ``whole`` ones are of all from this level on, as the message quoted had it;
+    the others of its own lines: together, by paragraph and one by one.
+    """
+    whole = F.array_join(
+        F.transform(F.filter(lines, lambda x: _level(x) >= level), lambda x: F.substr(x, level + 1)), ""
+    )
+    own = F.array_join(
+        F.transform(lines, lambda x: F.when(_level(x) == level, F.substr(x, level + 1)).otherwise("")), "\n"
+    )
+    parts = let(own, lambda x: F.concat(F.array(x), F.split(x, "\n\n+"), F.split(x, "\n")))
+    parts = F.array_distinct(F.transform(parts, lambda x: F.translate(x, "\n", "")))
+
+    def hashed(texts: Column, is_whole: bool) -> Column:
+        return F.transform(
+            F.filter(texts, lambda x: x != ""),
+            lambda x: F.struct(
+                level.alias("level"), F.lit(is_whole).alias("whole"), F.xxhash64(x, F.lit(is_whole)).alias("hash")
+            ),
+        )
+
+    return F.concat(hashed(F.array(whole), True), hashed(parts, False))
+
+
+def _passages(text: Column) -> Column:
+    """All passages of a text without case and blanks; level 0 quotes nothing."""
+    lines = F.split(F.lower(F.regexp_replace(text, r"[^\S\n]+", "")), "\n")
+    return let(
+        lines,
+        lambda x: F.flatten(
+            F.transform(
+                F.array_distinct(F.transform(x, _level)),
+                lambda level: _level_passages(x, level),
+            )
+        ),
+    )
 
 
 def _own(text: Column) -> Column:
@@ -45,35 +78,38 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     these names are replaced. Sorted by ``depth`` and ``message_id``, a
     conversation reads from start to end.
 
-    Messages of equal text are one original, the earliest. A message that
-    quotes nothing known starts a conversation; so does one without text or id.
+    The parent is the message of the shallowest quote that is known, in whole or
+    by a paragraph or line, so a reply to a missing message goes below the one
+    that this quoted. Of several passages the rarest decides, and one that many
+    messages have counts only if no other is known. Messages of equal text are
+    one original, the earliest. A message that quotes nothing known starts a
+    conversation; so does one without text or id.
     Rows that repeat an id are one message and come out as often as they came.
     """
     added = ["parent_id", "conversation_id", "depth", "own_text"]
-    hashed = staged(
-        messages.where("message_id is not null").select(
-            "message_id",
-            _passage_hash(F.col("text")).alias("whole"),
-            _passage_hash(_own(F.col("text"))).alias("own"),
-            _passage_hash(_unquoted(F.col("text"))).alias("quote"),
-            _passage_hash(_own(_unquoted(F.col("text")))).alias("quoted"),
-        ),
-        "quote-hashes",
+    passages = staged(
+        messages.where("message_id is not null and text is not null")
+        .select("message_id", F.explode(_passages(F.col("text"))).alias("passage"))
+        .select("message_id", "passage.*"),
+        "quote-passages",
     )
     # One row per hash, so that a phrase said by thousands links like any other.
-    original = lambda column: hashed.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("hash")).agg(
-        F.min("message_id").alias("original")
-    )
-    links = None
-    for rank, (here, there) in enumerate((("quote", "whole"), ("quoted", "own"))):
-        found = (
-            hashed.where(F.col(here).isNotNull())
-            .join(original(there), F.col(here) == F.col("hash"))
-            .where("original < message_id")
-            .select("message_id", F.struct(F.lit(rank).alias("rank"), "original").alias("link"))
+    originals = (
+        passages.where("level = 0")
+        .groupBy("hash")
+        .agg(
+            F.min("message_id").alias("original"),
+            F.count("*").alias("n"),
+            (~F.first("whole") & (F.min("message_id") < F.max("message_id"))).alias("vague"),
         )
-        links = found if links is None else links.unionByName(found)
-    parents = links.groupBy("message_id").agg(F.min("link").alias("link"))
+    )
+    parents = (
+        passages.where("level > 0")
+        .join(originals, "hash")
+        .where("original < message_id")
+        .groupBy("message_id")
+        .agg(F.min(F.struct("vague", "level", (~F.col("whole")).alias("part"), "n", "original")).alias("link"))
+    )
     parents = staged(parents.select("message_id", F.col("link.original").alias("parent_id")), "quote-links")
 
     # Each round doubles how far up a message sees, until all see the top.

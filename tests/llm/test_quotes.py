@@ -27,6 +27,18 @@ def test_nested_quotes_partial_quotes_and_odd_messages(spark):
     }
 
 
+def test_trimmed_and_interleaved_quotes_and_missing_parents(spark):
+    first = "Hi all,\nWhen do we meet?\nAnd where?\n\nThe room is\nstill open."
+    texts = [(0, "Hi all,\nunrelated"), (1, first), (2, "> When do we meet?\nAt nine."), (3, "> The room is still\n> open.\nGood.")]
+    texts += [(4, "> Hi all,\n> When do we meet?\nAt ten.\n> And where?\nUpstairs.")]
+    texts += [(5, "> Lost answer\n> > And where?\nI missed that.\n"), (6, "> Hi all,\n> something lost\n>> At nine.\nYes.")]
+    out = run(spark, texts)
+    assert {i: r[:3] for i, r in out.items()} == {
+        0: (None, 0, 0), 1: (None, 1, 0), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 1, 1), 5: (1, 1, 1), 6: (2, 1, 2),
+    }
+    assert out[4][3] == "At ten.\nUpstairs."
+
+
 def test_long_threads_equal_openers_and_empty_table(spark):
     texts, last = [], "hello"
     for i in range(40):
