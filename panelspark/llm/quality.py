@@ -91,9 +91,9 @@ def drop_site_lines(
     """Removes lines that recur across documents of a site; judges what is left.
 
     A line goes if at least ``min_documents`` documents of its site, and at
-    least the share ``min_share`` of them, hold it. Documents whose line hashes
-    have the same smallest and largest value count once, so that a text with
-    many copies is not taken for boilerplate. Returns ``docs`` with
+    least the share ``min_share`` of them, hold it. Documents with the same set
+    of lines count once, so that a text with many copies is not taken for
+    boilerplate. Returns ``docs`` with
     ``clean_text`` and ``depleted`` (less than the share ``min_left`` of the
     text's characters is left). Every row is a document of its own, repeated
     ids included; documents without a site share one. A NULL text stays NULL
@@ -104,7 +104,7 @@ def drop_site_lines(
     )
     lines = named.select(
         "_site", F.array_compact(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_key))).alias("lines")
-    ).withColumn("kin", F.xxhash64(F.array_min("lines"), F.array_max("lines")))
+    ).withColumn("kin", F.xxhash64(F.array_sort("lines")))
     held = lines.select("_site", "kin", F.explode("lines").alias("line")).distinct()
     sizes = lines.select("_site", "kin").distinct().groupBy("_site").agg(F.count("*").alias("n_documents"))
     common = staged(

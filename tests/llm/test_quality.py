@@ -43,6 +43,15 @@ def test_site_lines_go_and_depleted_documents_are_marked(spark):
     assert out[300].clean_text is None
 
 
+def test_pages_that_are_mostly_template_count_one_by_one(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    template = "\n".join(f"template line {letters(k)} of the site" for k in range(10))
+    rows = [(i, f"{template}\nown {letters(i)}" if i < 24 else f"story {letters(i)}\nmore {letters(i)}", "a") for i in range(300)]
+    out = quality.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in out if r.depleted} == set(range(24))
+    assert all(r.clean_text == f"own {letters(r.doc_id)}" for r in out if r.doc_id < 24)
+
+
 def test_verdicts_over_the_whole_table(spark):
     data = f"{data_root()}/sf0.001"
     out = {r.doc_id: r for r in quality.quality_verdicts(spark, data).collect()}
