@@ -1,8 +1,10 @@
 """Main text of web pages by tree scoring.
 
 Every paragraph passes points for its length and commas to the elements around
-it, less for text in links. The element with the most points holds the article;
-neighbours with a fair share of points belong to it. Menus, notices, adverts,
+it, less for text in links. The element with the most points holds the article or
+a part of it; the article, main or content element around it belongs to it with
+titles and short sections, unless that adds mostly links or other articles.
+Without such an element, neighbours with a fair share of points do. Menus, notices, adverts,
 forms and reader comments are left out by element and by name.
 """
 
@@ -32,6 +34,7 @@ _ASIDE = re.compile(
     r"|footer|foot|masthead|login|signup|search|contentinfo|complementary|dialog)(?:$|[\s_-])",
     re.I,
 )
+_CONTENT = re.compile(r"(?:^|[\s_-])(?:content|article|post|entry|story|main)(?:$|[\s_-])", re.I)
 _SKIPPED = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "fieldset"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption", "caption", "summary"}
@@ -46,7 +49,7 @@ class _Page:
     """The elements of a page (by number, parents first) and its text blocks."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.skip = [-1], ["html"], [False]
+        self.parent, self.tag, self.skip, self.content = [-1], ["html"], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open, self.links = [0], 0
         self.pieces: list[tuple[str, bool]] = []
@@ -87,6 +90,7 @@ class _Page:
         named = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
         aside = name in _SKIPPED or bool(named and name not in ("body", "article", "main") and _ASIDE.search(named))
         self.skip.append(self.skip[above] or aside)
+        self.content.append(name in ("article", "main") or bool(named and name != "body" and _CONTENT.search(named)))
         self.open.append(len(self.tag) - 1)
 
     def _end(self, name: str) -> None:
@@ -98,6 +102,27 @@ class _Page:
                 pass
 
 
+def _container(page: _Page, best: int, chars: list[int]) -> int:
+    """The outermost content element around ``best`` that adds neither mostly
+    links nor, to an article, other articles; ``best`` if there is none."""
+    size = len(page.tag)
+    links, articles = [0] * size, [int(t == "article" and not s) for t, s in zip(page.tag, page.skip)]
+    for element, _, in_links in page.blocks:
+        links[element] += in_links if page.tag[element] != "h1" else 0  # titles often link to their page
+    for element in range(size - 1, 0, -1):
+        links[page.parent[element]] += links[element]
+        articles[page.parent[element]] += articles[element]
+    above = page.parent[best]
+    while above > 0:
+        if page.content[above]:
+            more = articles[above] - articles[best] - (page.tag[above] == "article")
+            if 2 * (links[above] - links[best]) > chars[above] - chars[best] or articles[best] and more:
+                break
+            best = above
+        above = page.parent[above]
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
@@ -126,13 +151,14 @@ def main_text(html: str | None) -> str:
     ]
     best = max(range(size), key=score.__getitem__)
     fair = max(5.0, score[best] / 5)
+    top = _container(page, best, chars)
     kept = [False] * size
     for element in range(size):
         above = page.parent[element]
-        beside = element and above == page.parent[best] and best and (
+        beside = element and above == page.parent[best] and best == top and best and (
             score[element] >= fair or page.tag[element] in _PARAGRAPHS and chars[element] >= 80 and linked[element] * 4 < chars[element]
         )
-        kept[element] = element == best or bool(beside) or above >= 0 and kept[above]
+        kept[element] = element == top or bool(beside) or above >= 0 and kept[above]
     return "\n".join(text for element, text, _ in page.blocks if kept[element])
 
 

@@ -34,6 +34,26 @@ def test_long_page_is_kept_whole():
     assert main_text("<div>" * 5000 + STORY) == STORY
 
 
+@pytest.mark.parametrize("n", [1, 5, 6, 40])
+@pytest.mark.parametrize("outer", ["article", "main", "div class='post-content'"])
+def test_titles_and_short_sections_stay_with_long_ones(n, outer):
+    long = (STORY + " ") * 5
+    body, text = f"<p>{long}</p>" * n, "\n".join([long.strip()] * n)
+    end = outer.split()[0]
+    page = f"<body><div>{{}}</div><ul><li><a href='/'>Home</a></ul></body>"
+    assert main_text(page.format(f"<{outer}><h1><a href='/t'>Title</a></h1><div>{body}</div></{end}>")) == f"Title\n{text}"
+    parts = f"<section>{body}</section><section><h2>More</h2><p>{MORE}</p><p>End.</p></section>"
+    assert main_text(page.format(f"<{outer}>{parts}</{end}>")) == f"{text}\nMore\n{MORE}\nEnd."
+
+
+def test_other_articles_and_link_lists_stay_out():
+    story, links = f"<article><div>{f'<p>{STORY}</p>' * 20}</div></article>", f"<div><a href='/1'>{MORE}</a></div>"
+    whole = "\n".join([STORY] * 20)
+    assert main_text(f"<main>{story}<article><p>Teaser.</p></article></main>") == whole
+    assert main_text(f"<main>{story}{links}</main>") == whole
+    assert main_text(f"<main><h1>Title</h1>{story}</main>") == f"Title\n{whole}"
+
+
 def test_extract_keeps_other_columns(spark):
     df = spark.createDataFrame([(i, h, "old", 1.5) for i, (h, _) in enumerate(PAGES)], "page_id long, html string, text string, size double")
     out = {r.page_id: (r.text, r.size) for r in extract(df).collect()}
