@@ -28,7 +28,12 @@ def without_seen_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
+    """Keeps the first document of each group of near duplicates, and one row per id and text."""
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")).where("n > 1").select("id")
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    # Only rows whose id comes again are dealt out to be compared.
+    single = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    docs = docs.join(repeated, same_id, "left_anti").unionByName(single)
     groups = similar.similar_groups(docs, width=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -17,6 +17,14 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert sizes[2] > sizes[3] > sizes[4] > 0.7 * sizes[0]
 
 
+def test_repeated_rows_are_kept_once(spark):
+    first, other = ("".join(f"{w}{i} " for i in range(30)) for w in ("a", "b"))
+    rows = [(1, first), (1, first), (2, first), (3, other), (3, other), (4, None), (4, None), (None, "c d"), (None, "c d"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(out, key=str) == sorted([(1, first), (3, other), (4, None), (None, "c d"), (None, "e")], key=str)
+
+
 def test_run_packs_every_document_left(spark):
     pieces = corpus_pipeline.run(spark, f"{data_root()}/sf0.001")
     assert pieces.where("start = 0").count() == pieces.select("doc_id").distinct().count() > 100
