@@ -64,13 +64,20 @@ class Encoder:
             and any(x in text for x in _ODD_WIDE)
         )
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 16-bit ids of each text."""
+    def encode(self, texts: list[str], spaced: bool = False) -> list[bytes]:
+        """Little-endian 16-bit ids of each text.
+
+        With ``spaced``, a blank is put before each text, and strings of special
+        tokens are ordinary text.
+        """
         out: list = []
         for text in texts:
             if self._is_odd(text):
-                ids = self.encoding.encode(text, allowed_special="all")
+                encode = self.encoding.encode_ordinary
+                ids = encode(" " + text) if spaced else self.encoding.encode(text, allowed_special="all")
                 out.append(np.array(ids, dtype="<u2").tobytes())
+            elif spaced:
+                out.append(text.replace("\n", " \n").split(" "))
             else:
                 out.append(("\n" + text).replace("\n", " \n").split(" ")[1:])
         unseen = {w for x in out if isinstance(x, list) for w in x}.difference(self.words)
@@ -80,4 +87,5 @@ class Encoder:
                 unseen = {w for x in out if isinstance(x, list) for w in x}
             self._learn(list(unseen))
         ids = self.words.__getitem__
-        return [b"".join(map(ids, x))[2:] if isinstance(x, list) else x for x in out]
+        line = 0 if spaced else 2  # bytes of the line end put before the first word
+        return [b"".join(map(ids, x))[line:] if isinstance(x, list) else x for x in out]
