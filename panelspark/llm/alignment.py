@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from panelspark.llm.text import staged, table
 from panelspark.llm.tokens import Encoder, vocabulary
 
-_CHUNK = 4 << 20  # characters of text aligned together
+_CHUNK = 2 << 20  # characters of text aligned together
 _COLUMNS = {
     "block": "long", "id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
     "groups": "string", "links": "binary", "pairs": "array<long>", "holders": "array<long>",
