@@ -68,6 +68,15 @@ def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_
     return link_a[linked], link_b[linked], cut[linked]
 
 
+def _stretches(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, length: int = 512):
+    """``first_*`` with further starts inside long documents, behind tokens of both
+    that end together. A document of a million tokens then takes as few steps as a short one."""
+    a = np.arange(length - 1, len(ends_a), length)
+    b = np.searchsorted(ends_b, ends_a[a])
+    together = ends_b[b] == ends_a[a]
+    return np.union1d(first_a, a[together] + 1), np.union1d(first_b, b[together] + 1)
+
+
 class _Aligner:
     """Aligns blocks of texts under two vocabularies."""
 
@@ -105,7 +114,8 @@ class _Aligner:
         each_a, each_b = self._encoded(texts)
         first_a, first_b = (np.cumsum([0, *map(len, x)]) for x in (each_a, each_b))
         a, b = np.concatenate(each_a).astype(np.int64), np.concatenate(each_b).astype(np.int64)
-        link_a, link_b, cut = lockstep(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]), first_a, first_b)
+        ends = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        link_a, link_b, cut = lockstep(*ends, *_stretches(*ends, first_a, first_b))
 
         last_a, last_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
         last_a[link_a[cut]] = last_b[link_b[cut]] = 1
