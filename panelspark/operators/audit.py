@@ -3,9 +3,12 @@ validation rules."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.match import folded_name
 from panelspark.spec import COUNTS, LEGACY, REVISED
 
 # Figures compared between versions of one key.
@@ -51,7 +54,7 @@ def lateness(df: DataFrame, period: str = "year", loaded: str = "loaded_at", lat
 def name_variants(df: DataFrame, key: str, name: str) -> DataFrame:
     """Per key: distinct raw spellings, distinct spellings after trimming white
     space and case folding, and the most common raw spelling (ties: smallest)."""
-    folded = F.lower(F.regexp_replace(F.col(name), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    folded = folded_name(name)
     return df.groupBy(key).agg(
         F.count_distinct(name).alias("n_raw"),
         F.count_distinct(folded).alias("n_folded"),
@@ -81,3 +84,24 @@ def estimate_rules():
         ("missing_area_name", code & F.col("area_name").isNull()),
         ("missing_state", code & F.col("state_abbr").isNull()),
     ]
+
+
+def changed_values(old: DataFrame, new: DataFrame, keys: Sequence[str], exact: Sequence[str], close: Sequence[str] = ()) -> DataFrame:
+    """The figures that differ between two versions of a table, one row for each.
+
+    A row that only one version has counts as NULL in the other; NULL differs from
+    any value but not from NULL. ``close`` columns differ only by more than one part
+    in 10^9. Returns ``keys``, ``measure``, ``old_value`` and ``new_value``.
+    """
+    columns = (*exact, *close)
+    joined = old.select(*keys, F.struct(*columns).alias("old")).join(new.select(*keys, F.struct(*columns).alias("new")), list(keys), "full")
+
+    def entry(c):
+        a, b = F.col(f"old.{c}").cast("double"), F.col(f"new.{c}").cast("double")
+        differs = ~a.eqNullSafe(b)
+        if c in close:
+            differs = differs & F.coalesce(F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(True))
+        return F.when(differs, F.struct(F.lit(c).alias("measure"), a.alias("old_value"), b.alias("new_value")))
+
+    changes = F.filter(F.array(*map(entry, columns)), lambda e: e.isNotNull())
+    return joined.select(*keys, F.inline(changes))

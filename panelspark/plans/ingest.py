@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.operators import upsert as U
+from panelspark.operators.audit import changed_values
+from panelspark.operators.clean import CLEAN_COLUMNS, REQUIRED, drop_incomplete
+from panelspark.operators.match import folded_name, nearest_candidate
+from panelspark.plans.panel import areas, prepare, prepared
 from panelspark.session import dataset_output, materialize
 from panelspark.sources import release as RL
+from panelspark.sources.csv import publish_csv
 from panelspark.sources.payloads import decode_payloads
 from panelspark.sources.tables import read_estimates, read_table
-
+from panelspark.spec import COUNTS, SPLICED, TOTAL
 
 
 def classified_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +48,38 @@ def apply_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_export_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched base64 CSV payloads as typed rows; one id-only row per bad payload."""
     return decode_payloads(read_table(spark, data_dir, "payloads"))
+
+
+def refresh_panel_from_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the prepared panel up to date with all revision files, and lists
+    every published figure that changes.
+
+    Writes the new panel as the table and the CSV file that ``prepare_estimates``
+    writes. A revised year can change an area's definition-change factor, and with
+    it the spliced measure in years that no file touches.
+    """
+    merged = drop_incomplete(apply_release_upsert(spark, data_dir), REQUIRED).select(*CLEAN_COLUMNS)
+    new = materialize(prepare(merged), dataset_output(spark, data_dir, "prepared_estimates"), partition_by=("year",))
+    publish_csv(new, dataset_output(spark, data_dir, "prepared_estimates.csv"), ["year", "area_code"])
+    return changed_values(
+        prepared(spark, data_dir), new, ("year", "area_code"), exact=("population", *COUNTS), close=(SPLICED,)
+    )
+
+
+def match_exports_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting area behind each exported row, as exports carry names but no codes.
+
+    Candidates had one of their names and a row in the prepared panel that year;
+    the one whose population is nearest wins.
+    """
+    exported = decode_export_payloads(spark, data_dir).where("row_no IS NOT NULL")
+    exported = exported.select("payload_id", "row_no", "year", "area_name", "population")
+    named = read_estimates(spark, data_dir).where(f"area_code != '{TOTAL}' AND area_name IS NOT NULL")
+    names = named.select("area_code", folded_name("area_name").alias("name")).distinct()
+    candidates = areas(prepared(spark, data_dir)).select("year", "area_code", "population").join(names, "area_code")
+    matched = nearest_candidate(
+        exported.withColumn("name", folded_name("area_name")), candidates, ("year", "name"), "population", "area_code"
+    )
+    return matched.select(
+        *exported.columns, "n_candidates", "area_code", F.col("nearest_population").alias("area_population")
+    )

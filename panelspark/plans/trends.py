@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import trend as TR
-from panelspark.operators.reshape import pivot_periods, with_series_label
+from panelspark.operators.reshape import pivot_periods, to_long, with_series_label
+from panelspark.operators.turning import turning_points
 from panelspark.plans.panel import area_values_long, areas, rates
 from panelspark.spec import MEASURES, TOTAL
 
@@ -68,3 +69,10 @@ def long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_by_year_wide(spark: SparkSession, data_dir: str, first: int = 1979, last: int = 2020) -> DataFrame:
     """Each (area, measure) series as one row with a column per year."""
     return pivot_periods(area_values_long(spark, data_dir), ("area_code", "measure"), "year", range(first, last + 1))
+
+
+def rate_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each area's and the national rate of each measure turned, and how
+    fast it moved before and after."""
+    long = to_long(rates(spark, data_dir), ("year", "area_code"), MEASURES)
+    return turning_points(long, ("area_code", "measure"))
