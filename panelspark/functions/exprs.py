@@ -27,16 +27,19 @@ def clip_unit(c) -> Column:
     return F.when(c.isNull(), None).otherwise(F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
 
 
-def pearson(x, y) -> Column:
+def pearson(x, y, x_spread: Column | None = None, y_spread: Column | None = None) -> Column:
     """Pearson r of two columns over the rows where both are non-NULL.
 
     Built on the centred co-moments ``regr_sxy``, ``regr_sxx`` and ``regr_syy``,
     which skip rows with a NULL in either column and are exact for a constant
     column. Fewer than two rows or a constant column give NULL rather than the
-    division-by-zero error ``corr`` raises under ANSI mode.
+    division-by-zero error ``corr`` raises under ANSI mode. If neither column has
+    NULLs, their sums of squares can be given as ``x_spread`` and ``y_spread``.
     """
     x, y = _col(x).cast("double"), _col(y).cast("double")
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    if x_spread is None or y_spread is None:
+        x_spread, y_spread = F.regr_sxx(y, x), F.regr_syy(y, x)
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(x_spread * y_spread))
     return clip_unit(r)
 
 
