@@ -11,6 +11,7 @@ forms and reader comments are left out by element and by name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.llm.text import table
 
+# Attributes up to the end of a tag. A quote opens a value only behind "=", so a stray one hides no text.
+_REST = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 # Comments, elements without readable text (to their end tag or the page's end), tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|object|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    rf"|<svg\b{_REST}(?<=/)>"
+    rf"|<(script|style|noscript|template|title|svg|iframe|object|textarea|select)\b{_REST}>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_REST})(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -34,6 +38,7 @@ _ASIDE = re.compile(
     r"|footer|foot|masthead|login|signup|search|contentinfo|complementary|dialog)(?:$|[\s_-])",
     re.I,
 )
+_ABOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S*", re.I)  # "no-sidebar" tells of the page around it
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:content|article|post|entry|story|main)(?:$|[\s_-])", re.I)
 _SKIPPED = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "fieldset"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -50,6 +55,8 @@ class _Page:
 
     def __init__(self, html: str):
         self.parent, self.tag, self.skip, self.content = [-1], ["html"], [False], [False]
+        self.aside = [False]  # by name
+        self.is_open = Counter()  # open elements by tag
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open, self.links = [0], 0
         self.pieces: list[tuple[str, bool]] = []
@@ -64,6 +71,27 @@ class _Page:
                 self._start(m[3].lower(), m[4])
         self.pieces.append((html[at:], self.links > 0))
         self._flush()
+        self._leave_out_asides()
+
+    def _leave_out_asides(self) -> None:
+        """Drops what lies in elements named like a menu or a notice, unless one
+        holds the title or main element and most of the text."""
+        size = len(self.tag)
+        chars, titled = [0] * size, [tag in ("h1", "main") for tag in self.tag]
+        for element, text, _ in self.blocks:
+            chars[element] += len(text)
+        for element in range(size - 1, 0, -1):
+            chars[self.parent[element]] += chars[element]
+            titled[self.parent[element]] |= titled[element]
+        for element in range(1, size):
+            named = self.aside[element] and not (titled[element] and 2 * chars[element] > chars[0])
+            self.skip[element] |= named or self.skip[self.parent[element]]
+        self.blocks = [x for x in self.blocks if not self.skip[x[0]]]
+
+    def _close(self) -> str:
+        name = self.tag[self.open.pop()]
+        self.is_open[name] -= 1
+        return name
 
     def _flush(self) -> None:
         if self.pieces:
@@ -81,24 +109,25 @@ class _Page:
             return
         self._flush()
         if self.tag[self.open[-1]] == "p":  # a block ends an open paragraph
-            self.open.pop()
+            self._close()
         while self.tag[self.open[-1]] in _ENDS.get(name, ()):
-            self.open.pop()
+            self._close()
         above = self.open[-1]
         self.parent.append(above)
         self.tag.append(name)
         named = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
-        aside = name in _SKIPPED or bool(named and name not in ("body", "article", "main") and _ASIDE.search(named))
-        self.skip.append(self.skip[above] or aside)
+        self.aside.append(bool(named and name not in ("body", "article", "main") and _ASIDE.search(_ABOUT.sub("", named))))
+        self.skip.append(self.skip[above] or name in _SKIPPED)
         self.content.append(name in ("article", "main") or bool(named and name != "body" and _CONTENT.search(named)))
         self.open.append(len(self.tag) - 1)
+        self.is_open[name] += 1
 
     def _end(self, name: str) -> None:
         if name == "a":
             self.links = 0
-        if name in _BLOCKS and any(self.tag[e] == name for e in self.open[1:]):
+        if self.is_open[name]:
             self._flush()
-            while self.tag[self.open.pop()] != name:
+            while self._close() != name:
                 pass
 
 

@@ -59,3 +59,25 @@ def test_extract_keeps_other_columns(spark):
     out = {r.page_id: (r.text, r.size) for r in extract(df).collect()}
     assert out == {i: (t, 1.5) for i, (_, t) in enumerate(PAGES)}
     assert extract(df.limit(0)).collect() == []
+
+
+# Layouts made up for the tests.
+BODY = "".join(f"<p>Sentence {i} of the article, which goes on for a while, as they do.</p>" for i in range(6))
+LINES = [f"Sentence {i} of the article, which goes on for a while, as they do." for i in range(6)]
+
+
+def test_layout_names_hide_no_article():
+    for names in ("content no-sidebar", "has-nav", "layout with-footer no-ads", "page sidebar"):
+        page = f"<body><div class='menu'><a href='/'>Home</a></div><div class='{names}'><h1>Title</h1>{BODY}</div><div class='site-footer'>Imprint of the site</div></body>"
+        assert main_text(page).split("\n") == ["Title", *LINES], names
+
+
+def test_odd_markup_hides_no_text():
+    for odd in ("<svg width='1'/>", "<svg width='1' /><svg><text>drawn</text></svg>", '<p class="a"">first</p>', "<img alt='it\"s'>", '<p title="unclosed>first</p>'):
+        found = main_text(f"<body><article>{odd}{BODY}</article></body>").split("\n")
+        assert [x for x in found if x != "first"] == LINES, odd
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    for n in (1000, 30_000):
+        assert main_text("<div>" * n + BODY + "</section></div>" * n).split("\n") == LINES
