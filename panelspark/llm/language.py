@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from panelspark.llm.hashing import chunks
@@ -73,20 +74,29 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _snippets(texts: list[str], rng: np.random.Generator) -> list[bytes]:
-    """One run of 3 to 60 words from anywhere in each text, so short texts are learned too."""
+def _snippets(texts: list[str], rng: np.random.Generator, words_seen: tuple[int, int] | None) -> list[bytes]:
+    """A run of words from anywhere in each text, or all its words."""
     out = []
     for text in texts:
         words = text.encode("utf-8", "surrogatepass").lower().split()
-        size = int(rng.integers(3, 61))
+        size = int(rng.integers(words_seen[0], words_seen[1] + 1)) if words_seen else len(words)
         start = int(rng.integers(0, max(len(words) - size, 0) + 1))
         out.append(b" ".join(words[start : start + size]) + b" ")
     return out
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 8, dims: int = 16, seed: int = 1) -> LanguageModel:
+def train(
+    texts: list[str],
+    labels: list[str],
+    epochs: int = 8,
+    dims: int = 16,
+    seed: int = 1,
+    words_seen: tuple[int, int] | None = (3, 60),
+) -> LanguageModel:
     """Trains on labelled texts; a fifth is kept apart to calibrate the scores.
 
+    Each step sees a run of ``words_seen`` words (least and most) from anywhere in a
+    text, so that short texts are learned too; None shows whole texts.
     ``sharpness`` makes the probabilities of the held-back texts as likely as
     possible, and ``min_score`` is the score that all but one in a thousand of
     those named correctly reach: texts below it are rejected.
@@ -104,7 +114,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, dims: int = 16,
         seen = rng.permutation(seen)
         for k in range(0, len(seen), 32):
             rows = seen[k : k + 32]
-            grams = [_ngrams(x)[0].ravel() for x in _snippets([texts[i] for i in rows], rng)]
+            grams = [_ngrams(x)[0].ravel() for x in _snippets([texts[i] for i in rows], rng, words_seen)]
             sizes = np.array([len(g) for g in grams])
             rate, step = 1.0 * (1 - step / steps), step + 1
             at = np.concatenate(grams)
@@ -127,24 +137,33 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, dims: int = 16,
     return model
 
 
-def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
-    """Trains on about ``per_language`` documents of each language in ``lang``.
+def sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """At most ``per_language`` different texts of each language, drawn by a hash of the text.
 
-    This is the one bounded sample here; it is drawn by a hash of the text and
-    labels alone, from all rows of ``docs`` with a text and a label.
+    Twice as many rows as needed are drawn first. Copies are dropped among these, so a
+    text that makes up half of all rows counts once.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel(["und"], np.zeros((1 << _BITS, 1), np.float32), np.zeros(1, np.float32))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, per_language / n).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)
-    rows = known.where(drawn).select("text", "lang").orderBy("lang", "text").toArrow().to_pydict()
+    for r in known.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == r["lang"], 2 * per_language / r["count"]).otherwise(share)
+    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30))
+    drawn = known.where(draw < share * (1 << 30)).dropDuplicates(["lang", "text"])
+    place = F.row_number().over(W.partitionBy("lang").orderBy(draw, "text"))
+    return drawn.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+
+
+def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
+    """Trains on at most ``per_language`` documents of each language in ``lang``.
+
+    This is the one bounded sample here, from all rows of ``docs`` with a text and
+    a label.
+    """
+    rows = sample(docs, per_language).orderBy("lang", "text").toArrow().to_pydict()
     used = [(t, x) for t, x in zip(rows["text"], rows["lang"]) if any(map(str.isalpha, t))]
     if not used:
-        return LanguageModel(sorted(counts), np.zeros((1 << _BITS, len(counts)), np.float32), np.zeros(len(counts), np.float32))
+        languages = sorted(set(rows["lang"])) or ["und"]
+        return LanguageModel(languages, np.zeros((1 << _BITS, len(languages)), np.float32), np.zeros(len(languages), np.float32))
     return train([t for t, _ in used], [x for _, x in used])
 
 

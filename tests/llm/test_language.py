@@ -32,3 +32,16 @@ def test_odd_texts(spark):
 def test_no_labels(spark):
     df = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.identify(df, language.fit(df)).first().lang_pred == "und"
+
+
+def test_a_text_in_half_of_all_rows_is_sampled_once(spark):
+    df = spark.range(200_000).selectExpr("if(id % 2 = 0, 'the same text', concat('text ', id)) as text", "if(id % 10 < 8, 'en', 'fr') as lang")
+    drawn = language.sample(df, 1500).groupBy("lang", "text").count().collect()
+    assert all(r["count"] == 1 for r in drawn)
+    for lang in ("en", "fr"):
+        assert 1000 < sum(r.lang == lang for r in drawn) <= 1500
+
+
+def test_training_on_whole_texts():
+    model = language.train(["the cat and the dog " * 5, "le chat et le chien " * 5] * 20, ["en", "fr"] * 20, words_seen=None)
+    assert model.probabilities(["the dog", "le chien"]).argmax(axis=1).tolist() == [0, 1]
