@@ -3,7 +3,9 @@
 Near copies come in groups of thousands. To link such a group, every member is
 first compared with one other per shared key. The components that this gives
 need no more pairs inside them: afterwards only members of different components
-meet.
+can meet. Of these pairs, each component first tries the one that looks most alike,
+which joins most of what belongs together, and only what is still apart is compared
+in full.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import staged
+from panelspark.llm.text import discard, staged
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -46,14 +48,17 @@ def linked_groups(
     entries: DataFrame,
     near: Callable[[str, str], Column],
     far: Callable[[str, str], Column],
+    gap: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
+    tries: int = 2,
 ) -> DataFrame:
     """Components of the nodes that share a ``token`` and pass ``verify``.
 
     ``entries`` has one row per (``token``, ``node``) and any columns the tests
     need. ``near`` and ``far`` take two aliases and say whether a pair is worth
     verifying, in the first pass (each token's smallest entry with the others)
-    and in the second (entries of different components). ``verify`` keeps the
+    and between components; ``gap`` says how different the two look. Each component
+    tries its best pair ``tries`` times before all others follow. ``verify`` keeps the
     linked ones among distinct pairs (a, b). No link between two components is
     lost: a pair of them has a member outside its token's largest component,
     and all such members meet all others.
@@ -72,6 +77,44 @@ def linked_groups(
     )
     links = verify(star)
     groups = components(links)
+
+    placed = _in_different_groups(entries, groups)
+    met = (
+        (F.col("x.token") == F.col("y.token"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+        & far("x", "y")
+    )
+    across = placed.where("component != largest").alias("x").join(placed.alias("y"), met).select(*pair, gap("x", "y").alias("gap"))
+    left = staged(across.groupBy("a", "b").agg(F.min("gap").alias("gap")), "component-pairs")
+    discard(placed)
+    for turn in range(tries + 1):
+        left = _between_groups(left, groups)
+        if turn < tries:
+            best = F.min(F.struct("gap", "a", "b")).alias("best")
+            sides = left.select("*", F.explode(F.array("of_a", "of_b")).alias("of"))
+            tried = staged(sides.groupBy("of").agg(best).select("best.a", "best.b").distinct(), "component-pairs")
+            left = left.join(tried, ["a", "b"], "left_anti")
+        else:
+            tried = left.select("a", "b")
+        more = verify(tried)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
+    return groups
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose nodes lie in different groups, ``of_a`` and ``of_b``."""
+    for side in ("a", "b"):
+        place = groups.select(F.col("node").alias(side), F.col("component").alias("_of"))
+        pairs = pairs.join(place, side, "left").withColumn(f"of_{side}", F.coalesce("_of", side)).drop("_of")
+    return staged(pairs.where("of_a != of_b"), "component-pairs")
+
+
+def _in_different_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of tokens that several groups hold, with their ``component`` and
+    the ``largest`` one of the token."""
     placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     largest = (
         placed.groupBy("token", "component")
@@ -81,19 +124,4 @@ def linked_groups(
         .where("parts > 1")
         .select("token", F.col("top.component").alias("largest"))
     )
-    placed = staged(placed.join(largest, "token"), "components")
-    across = (
-        placed.where("component != largest")
-        .alias("x")
-        .join(
-            placed.alias("y"),
-            (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-            & far("x", "y"),
-        )
-        .select(*pair)
-        .distinct()
-    )
-    more = verify(across)
-    return groups if more.isEmpty() else components(links.unionByName(more))
+    return staged(placed.join(largest, "token"), "components")

@@ -204,7 +204,8 @@ def repeated_passages(
         common = F.least(f"{x}.common", f"{y}.common")  # the most that the two can share
         return 100 * common >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size") - common)
 
-    groups = linked_groups(entries, likely, likely, lambda pairs: _verified(pairs, texts, width, percent))
+    gap = lambda x, y: F.abs(F.col(f"{x}.size") - F.col(f"{y}.size"))
+    groups = linked_groups(entries, likely, likely, gap, lambda pairs: _verified(pairs, texts, width, percent))
     member = found.join(groups, "node", "left").select(
         "doc_id", "start", "end", F.coalesce("component", "node").alias("group_id")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.components import linked_groups
 from panelspark.llm.hashing import mix, shingle_hashes, similar_enough
-from panelspark.llm.text import staged, table
+from panelspark.llm.text import discard, staged, table
 
 _BUCKETS = 18  # bits; the table of n-gram counts has a fixed size of 2^18
 _SKETCH = 8  # longs of 64 parity bits
@@ -78,12 +78,16 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return staged(texts.mapInPandas(profile, schema), "ngram-profiles")
 
 
+def _apart(a: str, b: str) -> Column:
+    """Parity bits that differ; two sets differ in at least as many n-grams."""
+    return sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(_SKETCH)), F.lit(0))
+
+
 def _may_match(a: str, b: str, percent: int, positions: bool = True) -> Column:
     """Length, positional and suffix filter on two sides of a prefix join."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     need = F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent}")
-    apart = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(_SKETCH)), F.lit(0))
-    test = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= n + m - 2 * need)
+    test = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_apart(a, b) <= n + m - 2 * need)
     if positions:
         test = test & (F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos")) >= need)
     return test
@@ -103,7 +107,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     texts = staged(texts.join(needed, "doc_id", "left_semi"), "ngram-texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return staged(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"), "ngram-links")
+    links = staged(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"), "ngram-links")
+    discard(pairs)
+    discard(texts)
+    return links
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -125,21 +132,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     digest = ["n", "d1", "d2"]
     classes = profiles.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"))
     heads = profiles.join(classes, (profiles.doc_id == classes.node) & (profiles.d1 == classes.d1), "left_semi")
+    heads = staged(heads.select("doc_id", "n", "prefix", "sketch"), "ngram-heads")
     sketch = [F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(_SKETCH)]
     prefixes = heads.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
     repeated = prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
     shared = staged(
         prefixes.join(repeated, "token")
         .join(heads.select("doc_id", *sketch), "doc_id")
-        .dropDuplicates(["doc_id", "token"])
         .select("token", "n", F.col("doc_id").alias("node"), "pos", *[f"s{k}" for k in range(_SKETCH)]),
         "ngram-prefixes",
     )
+    discard(heads)
 
     groups = linked_groups(
         shared,
         near=lambda x, y: _may_match(x, y, percent, positions=False),
         far=lambda x, y: _may_match(x, y, percent),
+        gap=lambda x, y: _apart(x, y) / (F.col(f"{x}.n") + F.col(f"{y}.n")),
         verify=lambda pairs: _verified(pairs, texts, width, percent),
     )
     labelled = classes.join(groups, "node", "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from panelspark.session import fresh_run_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of staged tables
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,4 +77,13 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """
     path = fresh_run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[back] = path
+    return back
+
+
+def discard(frame: DataFrame) -> None:
+    """Deletes the files of a table that ``staged`` returned, once nothing reads them any more."""
+    spark = frame.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(frame))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
