@@ -10,6 +10,7 @@ that agree in a band of their MinHash signature are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
@@ -204,8 +205,9 @@ def repeated_passages(
         common = F.least(f"{x}.common", f"{y}.common")  # the most that the two can share
         return 100 * common >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size") - common)
 
+    verify = lambda pairs: _verified(pairs, texts, width, percent)
     gap = lambda x, y: F.abs(F.col(f"{x}.size") - F.col(f"{y}.size"))
-    groups = linked_groups(entries, likely, likely, gap, lambda pairs: _verified(pairs, texts, width, percent))
+    groups = linked_groups(entries, likely, likely, gap, lambda _: nullcontext(verify))
     member = found.join(groups, "node", "left").select(
         "doc_id", "start", "end", F.coalesce("component", "node").alias("group_id")
     )

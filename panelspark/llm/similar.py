@@ -8,7 +8,8 @@ and each remaining pair is verified once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -93,24 +94,23 @@ def _may_match(a: str, b: str, percent: int, positions: bool = True) -> Column:
     return test
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose n-gram sets are similar enough, by full comparison."""
-    pairs = staged(pairs, "ngram-pairs")
+@contextmanager
+def _verifier(asked: DataFrame, texts: DataFrame, width: int, percent: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps the pairs (a, b) whose n-gram sets are similar
+    enough, by full comparison. It takes pairs of documents that are ``asked`` about."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = similar_enough(batch["text_a"].tolist(), batch["text_b"].tolist(), width, percent)
             yield batch.loc[keep, ["a", "b"]]
 
-    # The texts move once; after that only those that some pair needs.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # All texts move once; after that only those that some pair needs.
+    needed = asked.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = staged(texts.join(needed, "doc_id", "left_semi"), "ngram-texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    links = staged(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"), "ngram-links")
-    discard(pairs)
+    yield lambda pairs: staged(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"), "ngram-links")
     discard(texts)
-    return links
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -149,7 +149,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         near=lambda x, y: _may_match(x, y, percent, positions=False),
         far=lambda x, y: _may_match(x, y, percent),
         gap=lambda x, y: _apart(x, y) / (F.col(f"{x}.n") + F.col(f"{y}.n")),
-        verify=lambda pairs: _verified(pairs, texts, width, percent),
+        verifier=lambda pairs: _verifier(pairs, texts, width, percent),
     )
     labelled = classes.join(groups, "node", "left").select(
         *[F.col(c).alias(f"_{c}") for c in digest], F.coalesce("component", "node").alias("component")
