@@ -11,7 +11,6 @@ in full.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +49,17 @@ def linked_groups(
     near: Callable[[str, str], Column],
     far: Callable[[str, str], Column],
     gap: Callable[[str, str], Column],
-    verifier: Callable[[DataFrame], AbstractContextManager[Callable[[DataFrame], DataFrame]]],
+    verify: Callable[[DataFrame], DataFrame],
     tries: int = 2,
 ) -> DataFrame:
-    """Components of the nodes that share a ``token`` and are found to be linked.
+    """Components of the nodes that share a ``token`` and pass ``verify``.
 
     ``entries`` has one row per (``token``, ``node``) and any columns the tests
     need. ``near`` and ``far`` take two aliases and say whether a pair is worth
     verifying, in the first pass (each token's smallest entry with the others)
     and between components; ``gap`` says how different the two look. Each component
-    tries its best pair ``tries`` times before all others follow. ``verifier``
-    takes all pairs that may be asked about and gives a function that keeps the
-    linked ones among distinct pairs (a, b). No link between two components is
+    tries its best pair ``tries`` times before all others follow. ``verify`` keeps
+    the linked ones among distinct pairs (a, b). No link between two components is
     lost: a pair of them has a member outside its token's largest component, and
     all such members meet all others.
 
@@ -70,16 +68,14 @@ def linked_groups(
     others = [c for c in entries.columns if c != "token"]
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
     pivots = entries.groupBy("token").agg(F.min(F.struct(*others)).alias("p")).select("token", "p.*")
-    star = staged(
+    star = (
         entries.alias("x")
         .join(pivots.alias("y"), "token")
         .where((F.col("x.node") != F.col("y.node")) & near("x", "y"))
         .select(*pair)
-        .distinct(),
-        "component-pairs",
+        .distinct()
     )
-    with verifier(star) as verify:
-        links = verify(star)
+    links = verify(star)
     groups = components(links)
 
     placed = _in_different_groups(entries, groups)
@@ -92,20 +88,19 @@ def linked_groups(
     across = placed.where("component != largest").alias("x").join(placed.alias("y"), met).select(*pair, gap("x", "y").alias("gap"))
     left = staged(across.groupBy("a", "b").agg(F.min("gap").alias("gap")), "component-pairs")
     discard(placed)
-    with verifier(left) as verify:
-        for turn in range(tries + 1):
-            left = _between_groups(left, groups)
-            if turn < tries:
-                best = F.min(F.struct("gap", "a", "b")).alias("best")
-                sides = left.select("*", F.explode(F.array("of_a", "of_b")).alias("of"))
-                tried = staged(sides.groupBy("of").agg(best).select("best.a", "best.b").distinct(), "component-pairs")
-                left = left.join(tried, ["a", "b"], "left_anti")
-            else:
-                tried = left.select("a", "b")
-            more = verify(tried)
-            if not more.isEmpty():
-                links = links.unionByName(more)
-                groups = components(links)
+    for turn in range(tries + 1):
+        left = _between_groups(left, groups)
+        if turn < tries:
+            best = F.min(F.struct("gap", "a", "b")).alias("best")
+            sides = left.select("*", F.explode(F.array("of_a", "of_b")).alias("of"))
+            tried = staged(sides.groupBy("of").agg(best).select("best.a", "best.b").distinct(), "component-pairs")
+            left = left.join(tried, ["a", "b"], "left_anti")
+        else:
+            tried = left.select("a", "b")
+        more = verify(tried)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
     return groups
 
 
