@@ -1,31 +1,54 @@
 """Line deduplication against sorted runs of line hashes.
 
 Documents arrive in batches. The hashes of all lines seen so far lie in runs:
-tables bucketed and sorted by hash. A new batch is anti-joined with each run,
-which needs no shuffle or sort of the run, and its unseen lines become a run of
-their own. When a level holds ``fanout`` runs they are merged into one of the
-next level, so a batch meets few runs however many came before.
+tables bucketed and sorted by hash, one file per bucket. A new batch is dealt
+out and sorted once, then merge-anti-joined with each run as it lies on disk,
+and its unseen lines become a run of their own. When a level holds ``fanout``
+runs they are merged, bucket by bucket, into one of the next level, so a batch
+meets few runs however many came before.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import BLANKS, ascii_lower, staged, table
+from panelspark.llm.text import BLANKS, ascii_lower, delete_folder, discard, staged, table
 from panelspark.session import fresh_run_dir
 
 KEY = ["line_hash", "line_check"]  # 64 + 32 bits: no chance meetings among 10^12 lines
 
 
+@contextmanager
+def runs_in_order(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark read runs by bucket and rely on their order while a job is planned and run."""
+    settings = {
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+        "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class LineRuns:
-    """Levelled runs of the line hashes seen so far, each with its first document.
+    """Levelled runs of the line hashes seen so far.
 
     The runs are tables in the session's catalog with their files under the
     checkpoint folder. ``levels`` lists their names by level; hand it to a new
-    object to go on with them.
+    object to go on with them. Runs that were merged into larger ones stay
+    until ``drop_merged``, as results of ``add`` may still read them; those
+    that another object wrote are left to their owner.
     """
 
     def __init__(self, spark: SparkSession, fanout: int = 3, levels: list[list[str]] | None = None):
@@ -33,35 +56,64 @@ class LineRuns:
         self.fanout = fanout
         self.levels = levels or []
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._folders: dict[str, str] = {}  # of the runs written here
+
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The hashes of ``lines`` that no run holds, each with its smallest doc_id."""
+        new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"))
+        for name in self._current():
+            new = new.join(self.spark.table(name), KEY, "left_anti")
+        return new.repartition(self.buckets, *KEY)
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Adds a batch of (hash, doc_id) rows; returns its unseen hashes, each
         with the smallest doc_id of the batch that holds it."""
-        new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"))
-        for name in [n for level in self.levels for n in level]:
-            new = new.join(self.spark.table(name), KEY, "left_anti")
-        return self.spark.table(self._store(new, 0))
+        with runs_in_order(self.spark):
+            name = self._store(self.unseen(lines))
+            self._place(name, 0)
+        return self.spark.table(name)
+
+    def drop_merged(self) -> None:
+        """Deletes the runs written here that larger ones have replaced."""
+        self._drop(set(self._folders) - set(self._current()))
+
+    def drop_all(self) -> None:
+        """Deletes all runs written here."""
+        self._drop(set(self._folders))
+        self.levels = []
 
-    def _store(self, run: DataFrame, level: int) -> str:
+    def _current(self) -> list[str]:
+        return [name for level in self.levels for name in level]
+
+    def _drop(self, names: set[str]) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE {name}")
+            delete_folder(self.spark, self._folders.pop(name))
+
+    def _store(self, run: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        (
-            run.repartition(self.buckets, "line_hash")
-            .write.format("parquet")
-            .option("path", f"{fresh_run_dir(self.spark, 'line-runs')}/{name}")
-            .bucketBy(self.buckets, "line_hash")
-            .sortBy("line_hash")
-            .saveAsTable(name)
-        )
+        folder = fresh_run_dir(self.spark, "line-runs")
+        writer = run.write.format("parquet").option("path", folder)
+        writer.bucketBy(self.buckets, *KEY).sortBy(*KEY).saveAsTable(name)
+        self._folders[name] = folder
+        return name
+
+    def _place(self, name: str, level: int) -> None:
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(name)
         if len(self.levels[level]) >= self.fanout:
-            merged = self.spark.table(self.levels[level][0])
-            for other in self.levels[level][1:]:
-                merged = merged.unionByName(self.spark.table(other))
+            merged = reduce(lambda one, other: self._store(self.merged(one, other)), self.levels[level])
             self.levels[level] = []
-            self._store(merged, level + 1)
-        return name
+            self._place(merged, level + 1)
+
+    def merged(self, one: str, other: str) -> DataFrame:
+        """The hashes of two runs, merged bucket by bucket.
+
+        No hash is in both, so the outer join only lays them in one order. A
+        union would lose the buckets and need a shuffle.
+        """
+        return self.spark.table(one).select(*KEY).join(self.spark.table(other).select(*KEY), KEY, "full_outer")
 
 
 def drop_seen_lines(
@@ -84,8 +136,8 @@ def drop_seen_lines(
     names. Rows with equal id and text are one document; rows without an id
     keep all their lines and hide nobody else's.
     """
-    spark = docs.sparkSession
-    runs = runs or LineRuns(spark)
+    own_runs = runs is None
+    runs = runs or LineRuns(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(body).alias("body"), ascii_lower(body).alias("t"))
     keyed = own.where(F.col("doc_id").isNotNull()).select(
@@ -107,7 +159,14 @@ def drop_seen_lines(
         # Joined on hash and document together, a line in every document is no hot key.
         gone = batch.join(firsts, [*KEY, "doc_id"], "left_anti")
         seen = gone if seen is None else seen.unionByName(gone)
-    drops = seen.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set("pos")).alias("_drops"))
+    drops = staged(
+        seen.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set("pos")).alias("_drops")), "dropped-lines"
+    )
+    discard(lines)
+    if own_runs:
+        runs.drop_all()
+    else:
+        runs.drop_merged()
     joined = docs.withColumns({"_id": F.col(id_col), "_body": F.xxhash64(body)}).join(
         drops.select(F.col("doc_id").alias("_id"), F.col("body").alias("_body"), "_drops").hint("shuffle_hash"),
         ["_id", "_body"],

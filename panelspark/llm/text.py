@@ -84,6 +84,10 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
 def discard(frame: DataFrame) -> None:
     """Deletes the files of a table that ``staged`` returned, once nothing reads them any more."""
-    spark = frame.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(frame))
+    delete_folder(frame.sparkSession, _folders.pop(frame))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder from ``fresh_run_dir`` that the calling code filled itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

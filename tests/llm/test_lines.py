@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from panelspark.llm import lines
 from tests.conftest import data_root
 
@@ -46,6 +48,48 @@ def test_runs_carry_over_to_a_later_call(spark):
     later = run(spark.createDataFrame([(1, "First seen in here\nbut not that one")], schema), runs=runs)
     assert later == {1: (2, 1, "but not that one")}
     assert len(runs.levels) > 1 and len(runs.levels[0]) < 2
+    assert len(run_tables(spark)) == sum(map(len, runs.levels))
+    runs.drop_all()
+    assert not run_tables(spark)
+
+
+def hashes(spark, first, last):
+    ids = spark.range(first, last)
+    return ids.select(F.xxhash64("id").alias("line_hash"), F.hash("id").alias("line_check"), F.col("id").alias("doc_id"))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_are_read_as_they_lie(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = lines.LineRuns(spark, fanout=3)
+        for start in (0, 1000, 2000, 3000, 4000):  # one merged run and two of the lowest level
+            assert runs.add(hashes(spark, max(start - 500, 0), start + 1000)).count() == 1000
+        assert [len(level) for level in runs.levels] == [2, 1]
+        with lines.runs_in_order(spark):
+            plan = plan_of(runs.unseen(hashes(spark, 0, 6000)))
+            assert plan.count("SortMergeJoin") == 3
+            # The new batch alone is dealt out and sorted.
+            assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
+            plan = plan_of(runs.merged(*runs.levels[0]))
+            assert "SortMergeJoin" in plan and "Exchange " not in plan and "Sort " not in plan
+        for name in (n for level in runs.levels for n in level):
+            assert len(spark.table(name).inputFiles()) <= runs.buckets
+        assert spark.table(runs.levels[1][0]).count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    runs.drop_merged()
+    assert len(run_tables(spark)) == 3
+    runs.drop_all()
+    assert not run_tables(spark)
+
+
+def run_tables(spark):
+    return [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
 
 
 def test_empty_table_and_missing_ids(spark):
