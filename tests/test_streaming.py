@@ -5,7 +5,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from panelspark.plans import ingest, preparation
+from panelspark.plans import ingest, preparation, streams
 from panelspark.streaming import estimates as ES
 from panelspark.streaming import payloads as SP
 from panelspark.streaming import release as SR
@@ -111,6 +111,30 @@ def test_estimates_stream_stopped_mid_run(spark, scratch):
     assert_same_rows(rows(ES.read_national(spark, paths).collect()), rows(ES.national_totals(expected).collect()))
 
 
+@pytest.mark.parametrize(
+    "job, batch_job, table",
+    [
+        (streams.stream_latest_estimates, preparation.clean_estimates, ("crime_estimates", "loaded_at, report_id")),
+        (streams.stream_decode_payloads, ingest.decode_export_payloads, ("payloads", "fetched_at")),
+    ],
+)
+def test_jobs_go_on_in_their_run_folder(spark, scratch, job, batch_job, table):
+    import os
+    import tempfile
+
+    name, order = table
+    data, run_dir = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    os.mkdir(f"{data}/{name}.parquet")
+    files = split_by("odd", name, order, 3, f"{data}/{name}.parquet")
+    land(files, 2)
+    assert_same_rows(rows(job(spark, data, run_dir).collect()), rows(batch_job(spark, data).collect()))
+    pq.write_table(files[2][1], files[2][0])
+    assert_same_rows(rows(job(spark, data, run_dir).collect()), rows(batch_job(spark, data).collect()))
+    # The second call read the new file alone, as a batch of its own.
+    offsets = [f for f in os.listdir(next(d for d, _, _ in os.walk(run_dir) if d.endswith("/offsets"))) if f.isdigit()]
+    assert sorted(offsets) == ["0", "1"]
+
+
 def test_unfinished_batches_are_skipped(spark, scratch):
     import os
     import tempfile
