@@ -3,7 +3,7 @@ key wins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.clean import label_totals, latest_version
@@ -77,3 +77,36 @@ def merge_newest(candidates: DataFrame) -> DataFrame:
     best = F.max(F.struct(*order, *values)).alias("v")
     out = candidates.groupBy("year", "area_code").agg(best)
     return out.select("year", "area_code", *[F.col(f"v.{c}").alias(c) for c in MERGED_COLUMNS if c not in ("year", "area_code")]).select(*MERGED_COLUMNS)
+
+
+def version_steps(candidates: DataFrame) -> DataFrame:
+    """What each candidate did to its key: ``current`` (it wins), ``first`` (it beats
+    no other) and ``unchanged`` (the best one it beats has equal figures)."""
+    versions = Window.partitionBy("year", "area_code").orderBy(*winner_order())
+    figures = F.struct(*NUMBERS)
+    return candidates.select(
+        "*",
+        (F.row_number().over(versions) == 1).alias("current"),
+        F.lead(figures).over(versions).alias("_before"),
+    ).select(
+        *candidates.columns,
+        "current",
+        F.col("_before").isNull().alias("first"),
+        F.col("_before").eqNullSafe(figures).alias("unchanged"),
+    )
+
+
+def version_history(candidates: DataFrame) -> DataFrame:
+    """Every change of a key's figures, with the time from which and until which it held.
+
+    Of versions of the same time only the winner counts. One whose figures equal
+    those of the version before adds nothing. All steps share one shuffle and sort.
+    """
+    versions = Window.partitionBy("year", "area_code").orderBy(*winner_order())
+    newer = F.lag("version_at").over(versions)
+    figures = F.struct(*NUMBERS)
+    won = candidates.withColumn("_newer", newer).where("_newer IS NULL OR _newer != version_at")
+    changed = won.withColumn("_before", F.lead(figures).over(versions)).where(~F.col("_before").eqNullSafe(figures))
+    return changed.select(
+        "year", "area_code", F.col("version_at").alias("valid_from"), newer.alias("valid_to"), "origin", *NUMBERS
+    )

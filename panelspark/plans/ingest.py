@@ -10,7 +10,7 @@ from panelspark.operators.audit import changed_values
 from panelspark.operators.clean import CLEAN_COLUMNS, REQUIRED, drop_incomplete
 from panelspark.operators.match import folded_name, nearest_candidate
 from panelspark.plans.panel import areas, prepare, prepared
-from panelspark.session import dataset_output, materialize
+from panelspark.session import checkpoint_root, dataset_output, materialize
 from panelspark.sources import release as RL
 from panelspark.sources.csv import publish_csv
 from panelspark.sources.payloads import decode_payloads
@@ -22,6 +22,11 @@ def classified_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.classify_release_lines(read_table(spark, data_dir, "release_lines"))
 
 
+def _candidates(spark: SparkSession, data_dir: str, valid: DataFrame) -> DataFrame:
+    """Landed estimates and valid revision rows, as versions of the same keys."""
+    return U.estimate_candidates(read_estimates(spark, data_dir)).unionByName(U.release_candidates(valid))
+
+
 def ingest_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid revision rows, typed with a fixed schema; bad lines quarantined.
 
@@ -40,11 +45,39 @@ def apply_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merge is a pure function of its inputs, so rerunning it on the same inputs
     writes the same table.
     """
-    valid = ingest_release_lines(spark, data_dir)
-    candidates = U.estimate_candidates(read_estimates(spark, data_dir)).unionByName(U.release_candidates(valid))
+    candidates = _candidates(spark, data_dir, ingest_release_lines(spark, data_dir))
     return materialize(U.merge_latest(candidates), dataset_output(spark, data_dir, "merged_estimates"))
 
 
+def estimate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every area's yearly figures, with the time it was valid.
+
+    The rows valid at any past moment are the estimates as they stood then. Writes
+    the history as a table, replacing the previous one, and returns it.
+    """
+    candidates = _candidates(spark, data_dir, ingest_release_lines(spark, data_dir))
+    return materialize(U.version_history(candidates), dataset_output(spark, data_dir, "estimate_history"))
+
+
+def release_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each revision file did: usable lines, what they changed, what still stands."""
+    checkpoint_root(spark)
+    lines = classified_release_lines(spark, data_dir).checkpoint()
+    steps = U.version_steps(_candidates(spark, data_dir, RL.valid_release_rows(lines))).where("origin = 'release'")
+    did = steps.groupBy(F.col("_file_name").alias("file_name")).agg(
+        F.count("*").alias("n_valid"),
+        F.count_if("first").alias("n_new"),
+        F.count_if(~F.col("first") & ~F.col("unchanged")).alias("n_changed"),
+        F.count_if("unchanged").alias("n_unchanged"),
+        F.count_if("current").alias("n_current"),
+    )
+    bad = RL.quarantined_lines(lines).groupBy("file_name").agg(F.count("*").alias("n_bad"))
+    files = read_table(spark, data_dir, "release_lines").groupBy("file_name").agg(F.max("released_at").alias("released_at"))
+    counts = ("n_valid", "n_bad", "n_new", "n_changed", "n_unchanged", "n_current")
+    report = files.join(did, "file_name", "left").join(bad, "file_name", "left")
+    return report.select("file_name", "released_at", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def decode_export_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched base64 CSV payloads as typed rows; one id-only row per bad payload."""
     return decode_payloads(read_table(spark, data_dir, "payloads"))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import trend as TR
+from panelspark.operators.chained import forecast_errors, like_for_like
 from panelspark.operators.reshape import pivot_periods, to_long, with_series_label
 from panelspark.operators.turning import turning_points
-from panelspark.plans.panel import area_values_long, areas, rates
+from panelspark.plans.panel import area_rates_long, area_values_long, areas, prepared, rates
+from panelspark.sources.tables import read_states
 from panelspark.spec import MEASURES, TOTAL
 
 
@@ -76,3 +78,20 @@ def rate_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     fast it moved before and after."""
     long = to_long(rates(spark, data_dir), ("year", "area_code"), MEASURES)
     return turning_points(long, ("area_code", "measure"))
+
+
+def like_for_like_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rates grew, nationally and per region, over areas that report in both of
+    two following years, so that areas that start or stop reporting change nothing."""
+    panel = areas(prepared(spark, data_dir)).where("population > 0")
+    placed = panel.join(read_states(spark, data_dir).select("state_abbr", "region"), "state_abbr", "left")
+    regions = F.explode(F.array_compact(F.array(F.lit(TOTAL), "region"))).alias("region")
+    rows = placed.select(regions, "area_code", "year", "population", *MEASURES)
+    index = like_for_like(rows, "region", "area_code", "population", MEASURES)
+    return index.select("region", "measure", "year", "n_areas", "change", "rate_index")
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far trend forecasts of area rates were off, 1 to 10 years ahead, beside
+    simply assuming no change."""
+    return forecast_errors(area_rates_long(spark, data_dir), "area_code")

@@ -9,6 +9,7 @@ import math
 import re
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
@@ -238,3 +239,50 @@ def test_failed_write_leaves_the_version_before(spark, scratch):
     with pytest.raises(Exception):
         materialize(spark.range(9).select(F.raise_error(F.lit("stop")).alias("id")), path)
     assert latest(spark, path).count() == 5
+
+
+def versions_by_key(spark, jobs, tables):
+    """All versions of each area and year, best first, and the valid release rows."""
+    raw = pq.read_table(f"{data_root()}/{tables}/crime_estimates.parquet").to_pylist()
+    valid = [r.asDict() for r in jobs["ingest_release_lines"](spark, f"{data_root()}/{tables}").collect()]
+    found = {}
+    plain = lambda r: tuple(r[c] for c in NUMS)
+    for r in raw:
+        if r["year"] is not None:
+            code = "TOTAL" if r["area_code"] is None else r["area_code"]
+            found.setdefault((r["year"], code), set()).add((r["loaded_at"].replace(tzinfo=None), 0, 0, "", r["report_id"], plain(r)))
+    for r in valid:
+        found.setdefault((r["year"], r["area_code"]), set()).add((r["released_at"], 1, r["line_no"], r["file_name"], 0, plain(r)))
+    return {k: sorted(v, key=lambda x: x[:5], reverse=True) for k, v in found.items()}, valid
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_release_file_report(spark, jobs, tables):
+    found, valid = versions_by_key(spark, jobs, tables)
+    names = pq.read_table(f"{data_root()}/{tables}/release_lines.parquet")["file_name"].unique().to_pylist()
+    want = {name: [0] * 5 for name in names}
+    for versions in found.values():
+        for i, v in enumerate(versions):
+            if v[1]:
+                older = versions[i + 1][5] if i + 1 < len(versions) else None
+                did = 1 if older is None else 3 if older == v[5] else 2
+                for k in (0, did, *([4] if i == 0 else [])):
+                    want[v[3]][k] += 1
+    got = jobs["release_file_report"](spark, f"{data_root()}/{tables}").collect()
+    assert {r.file_name: [r.n_valid, r.n_new, r.n_changed, r.n_unchanged, r.n_current] for r in got} == want
+    assert len(got) == len(want) and sum(r.n_valid for r in got) == len(valid) > 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_estimate_history(spark, jobs, tables):
+    found, _ = versions_by_key(spark, jobs, tables)
+    want = set()
+    for key, versions in found.items():
+        kept = []
+        for v in reversed([v for i, v in enumerate(versions) if i == 0 or versions[i - 1][0] != v[0]]):
+            if not kept or kept[-1][5] != v[5]:
+                kept.append(v)
+        for v, after in zip(kept, [*kept[1:], None]):
+            want.add((*key, v[0], after and after[0], "release" if v[1] else "estimates", *v[5]))
+    got = [tuple(r) for r in jobs["estimate_history"](spark, f"{data_root()}/{tables}").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
