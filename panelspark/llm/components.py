@@ -35,7 +35,10 @@ def components(links: DataFrame) -> DataFrame:
         large = staged(large.distinct(), "components")
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        edges = staged(small.unionByName(lowest.withColumnRenamed("low", "v")).distinct(), "components")
+        used, edges = edges, staged(small.unionByName(lowest.withColumnRenamed("low", "v")).distinct(), "components")
+        discard(large)
+        if before is not None:  # the first edges are the caller's
+            discard(used)
         now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
         if now == before:
             break
@@ -66,10 +69,11 @@ def linked_groups(
     Returns ``node`` and ``component`` for every node with a link.
     """
     others = [c for c in entries.columns if c != "token"]
+    dealt = entries.repartition("token")  # moved once, for the smallest entries and for the others
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
-    pivots = entries.groupBy("token").agg(F.min(F.struct(*others)).alias("p")).select("token", "p.*")
+    pivots = dealt.groupBy("token").agg(F.min(F.struct(*others)).alias("p")).select("token", "p.*")
     star = (
-        entries.alias("x")
+        dealt.alias("x")
         .join(pivots.alias("y"), "token")
         .where((F.col("x.node") != F.col("y.node")) & near("x", "y"))
         .select(*pair)

@@ -13,6 +13,7 @@ from panelspark.session import fresh_run_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of staged tables
 
 
@@ -73,10 +74,18 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps read the files instead of repeating the work, a lost executor
-    costs nothing that was finished, and the planner knows the true size.
+    costs nothing that was finished, and the planner knows the true size. The
+    shuffle files of the write go as soon as it is done, not when the driver
+    next collects garbage.
     """
+    conf = df.sparkSession.conf
     path = fresh_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[back] = path
     return back
