@@ -420,3 +420,18 @@ def test_zscore_matches_ml_standard_scaler(spark):
     model = StandardScaler(inputCol="v", outputCol="z", withMean=True, withStd=True).fit(vec)
     for r in model.transform(vec).select("area_code", vector_to_array("z").alias("z")).collect():
         assert ours[r.area_code] == pytest.approx(list(r.z), abs=1e-9)
+
+
+def test_exact_percentiles_of_large_groups_with_ties(spark):
+    from panelspark.operators.rank import exact_percentiles
+
+    rng = np.random.default_rng(5)
+    groups = {0: rng.random(3000), 1: np.r_[np.zeros(2000), rng.integers(0, 9, 1001)].astype(float), 2: np.array([4.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [(0, None)], "g int, v double")
+    qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    for accuracy in (100, 10_000):
+        got = exact_percentiles(df, ("g",), "v", qs, accuracy)
+        assert "rangepartitioning" not in got._jdf.queryExecution().toString()
+        for r in got.collect():
+            assert r.n == len(groups[r.g])
+            assert [r.p50, r.p90, r.p99] == pytest.approx(list(np.quantile(groups[r.g], list(qs.values()))), abs=1e-12)
