@@ -435,3 +435,18 @@ def test_exact_percentiles_of_large_groups_with_ties(spark):
         for r in got.collect():
             assert r.n == len(groups[r.g])
             assert [r.p50, r.p90, r.p99] == pytest.approx(list(np.quantile(groups[r.g], list(qs.values()))), abs=1e-12)
+
+
+def test_blocks_of_several_tiles_give_the_same_pairs(spark, monkeypatch):
+    # Made-up panel: 90 series with gaps, in two blocks of several tiles each.
+    rng = np.random.default_rng(11)
+    values = {(f"e{i:02d}", "m"): [None if v > 7 else v for v in rng.integers(0, 9, 8).tolist()] for i in range(90)}
+    long, names = _series_long(spark, values, list(range(8))), (("entity", "measure"), ("se", "sm"), ("de", "dm"))
+    found = []
+    for tile in (4096, 16):
+        monkeypatch.setattr(CO, "_TILE", tile)
+        pairs = CO.series_correlations(long, *names, block_size=50).collect()
+        best = CO.series_correlations(long, *names, block_size=50, top=3).select("se", "rank", "de").collect()
+        found.append(({(r.se, r.de): None if r.correlation is None else round(r.correlation, 9) for r in pairs}, sorted(best)))
+        assert len(pairs) == 90 * 90
+    assert found[0] == found[1]
