@@ -450,3 +450,21 @@ def test_blocks_of_several_tiles_give_the_same_pairs(spark, monkeypatch):
         found.append(({(r.se, r.de): None if r.correlation is None else round(r.correlation, 9) for r in pairs}, sorted(best)))
         assert len(pairs) == 90 * 90
     assert found[0] == found[1]
+
+
+def test_spread_rank_moves_rows_once_and_follows_ties_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelspark.operators import rank as R
+
+    nan = float("nan")
+    values = [0.0] * 900 + [nan] * 5 + [float(i // 3) for i in range(300)]
+    rows = [(g, v, i) for g in (None, "a", "b") for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v double, id int").repartition(5)
+    for descending in (True, False):
+        window = Window.partitionBy("g").orderBy(F.desc("v") if descending else F.asc("v"))
+        expected = df.withColumn("rank", F.rank().over(window)).select("g", "id", "rank").collect()
+        got = R.spread_rank(df, ("g",), "v", ("id",), descending=descending)
+        assert "hashpartitioning(g" not in got._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert sorted(map(str, got.select("g", "id", "rank").collect())) == sorted(map(str, expected))
