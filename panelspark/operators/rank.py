@@ -42,6 +42,49 @@ def top_k(
     return ranked.filter(F.col(rank) <= k)
 
 
+def blank_beaten(df: DataFrame, group: Sequence[str], values: Sequence[str], k: int = 5) -> DataFrame:
+    """``df`` with NULL for most of the ``values`` that cannot be among their group's ``k`` highest.
+
+    Meant for wide rows whose columns are ranked one by one: unpivoted, they would be
+    sorted many times over just to keep a few. Each task goes through its rows once
+    and blanks a value when it has seen ``k`` greater ones; ties stay. It remembers
+    ``k`` numbers per group and column, so groups should be few.
+    """
+    group, values = list(group), list(values)
+
+    def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple, int] = {}
+        best = np.full((len(values), 0, k), -np.inf)  # ascending
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = pa.Table.from_batches([batch.select(group)]).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            found = keys.group_by(group).aggregate([("_row", "list")])
+            rows = found["_row_list"].combine_chunks()
+            numbers = [seen.setdefault(key, len(seen)) for key in zip(*(found[g].to_pylist() for g in group))]
+            of = np.empty(batch.num_rows, dtype=np.int64)
+            of[rows.flatten().to_numpy()] = np.repeat(numbers, np.diff(rows.offsets.to_numpy()))
+            if len(seen) > best.shape[1]:
+                more = np.full((len(values), 2 * len(seen) - best.shape[1], k), -np.inf)
+                best = np.concatenate([best, more], axis=1)
+            for top, name in zip(best, values):
+                at = batch.schema.get_field_index(name)
+                v = batch.column(at).to_numpy(zero_copy_only=False)
+                new = np.flatnonzero(v > top[of, 0])
+                new = new[np.lexsort((-v[new], of[new]))]
+                place = np.arange(len(new)) - np.searchsorted(of[new], of[new])
+                new, place = new[place < k], place[place < k]
+                changed, row = np.unique(of[new], return_inverse=True)
+                fresh = np.full((len(changed), k), -np.inf)
+                fresh[row, place] = v[new]
+                top[changed] = np.sort(np.concatenate([top[changed], fresh], axis=1), axis=1)[:, k:]
+                beaten = pa.array(v < top[of, 0])
+                batch = batch.set_column(at, batch.schema.field(at), pc.if_else(beaten, None, batch.column(at)))
+            yield batch
+
+    return df.mapInArrow(blank, df.schema)
+
+
 def full_rank(
     df: DataFrame,
     group: Sequence[str],

@@ -110,12 +110,14 @@ def top_areas_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One state holds a large share of all areas; the top-5 window is planned as
     a group limit that trims each map task's rows to five per group before the
-    shuffle, so that state's groups stay small.
+    shuffle, so that state's groups stay small. Most rates are ruled out before
+    that, as the limit sorts every rate it gets.
     """
     r = areas(prepared(spark, data_dir)).filter(F.col("state_abbr") != "TOTAL")
     from panelspark.functions.exprs import ratio
 
     per_area = r.select("state_abbr", "year", "area_code", *[ratio(m, "population").alias(m) for m in MEASURES])
+    per_area = R.blank_beaten(per_area, ("state_abbr", "year"), MEASURES, k=5)
     long = to_long(per_area, ("state_abbr", "year", "area_code"), MEASURES, value="rate", drop_nulls=True)
     top = R.top_k(long, ("state_abbr", "year", "measure"), "rate", ("area_code",), k=5)
     return top.select("state_abbr", "year", "measure", F.col("rank").cast("int"), "area_code", "rate")

@@ -468,3 +468,15 @@ def test_spread_rank_moves_rows_once_and_follows_ties_across_partitions(spark):
         got = R.spread_rank(df, ("g",), "v", ("id",), descending=descending)
         assert "hashpartitioning(g" not in got._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
         assert sorted(map(str, got.select("g", "id", "rank").collect())) == sorted(map(str, expected))
+
+
+def test_blank_beaten_keeps_all_that_can_be_in_the_top(spark):
+    from panelspark.operators import rank as R
+
+    rows = [(i % 3 or None, i, float(i * 7919 % 5003), None if i % 5 else 1.0) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "g int, id int, v double, w double").coalesce(1)
+    kept = R.blank_beaten(df, ("g",), ("v", "w"), k=4)
+    assert kept.count() == len(rows) and kept.where("w = 1").count() == len(rows) // 5  # ties stay
+    assert kept.where("v is not null").count() < len(rows) // 2
+    top = lambda d: sorted(map(str, R.top_k(d, ("g",), "v", ("id",), k=4).select("g", "id", "v", "rank").collect()))
+    assert top(kept) == top(df)
