@@ -480,3 +480,14 @@ def test_blank_beaten_keeps_all_that_can_be_in_the_top(spark):
     assert kept.where("v is not null").count() < len(rows) // 2
     top = lambda d: sorted(map(str, R.top_k(d, ("g",), "v", ("id",), k=4).select("g", "id", "v", "rank").collect()))
     assert top(kept) == top(df)
+
+
+def test_pivot_of_few_values_holds_no_single_cells(spark):
+    from panelspark.operators.reshape import pivot_values
+
+    rows = [(1, "a", 1.0), (1, "b", None), (1, "b", 2.0), (2, "x", 3.0), (None, "a", 4.0), (3, None, 5.0)]
+    df = spark.createDataFrame(rows, "k int, c string, v double")
+    wide = pivot_values(df, ("k",), "c", ["a", "b"], "v")
+    assert sorted(map(str, wide.collect())) == sorted(map(str, df.groupBy("k").pivot("c", ["a", "b"]).agg({"v": "max"}).collect()))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "pivotfirst" not in plan and plan.count("Aggregate") == 1
