@@ -15,7 +15,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, *range(9, 14)]] = True
-_CHUNK = 2 << 20
+_CHUNK = 1 << 19  # each byte takes about 50 more while its words are hashed
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: Iterable[str | None], lower: bool) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of encoded texts of about 2 MB, each with the index of its first."""
+    """Runs of encoded texts of about half a MB, each with the index of its first."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass")
@@ -110,7 +110,7 @@ def _text_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def similar_enough(a: list[str], b: list[str], width: int, percent: int) -> np.ndarray:
     """Whether the shingle sets of a[i] and b[i] overlap by ``percent`` percent
-    of their union; compared for about 4 MB of texts at a time."""
+    of their union; compared for about 1 MB of texts at a time."""
     keep = np.zeros(len(a), dtype=bool)
     step = np.cumsum([len(x or "") + len(y or "") for x, y in zip(a, b)]) // (2 * _CHUNK) if len(a) else []
     for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(step)) + 1) if len(a) else []:
