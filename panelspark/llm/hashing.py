@@ -54,14 +54,14 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((total[end] - total[start]) * _powers(_INVERSE, len(raw))[start]), start
 
 
-def chunks(texts: Iterable[str | None], lower: bool) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of encoded texts of about half a MB, each with the index of its first."""
+def chunks(texts: Iterable[str | None], lower: bool, most: int = _CHUNK) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of encoded texts of about ``most`` bytes, each with the index of its first."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass")
         run.append(data.lower() if lower else data)  # bytes: only A-Z change
         size += len(data)
-        if size >= _CHUNK:
+        if size >= most:
             yield first, run
             first, size, run = i + 1, 0, []
     if run:

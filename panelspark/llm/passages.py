@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.components import linked_groups
 from panelspark.llm.hashing import chunks, mix, shingle_hashes, similar_enough, word_hashes
-from panelspark.llm.text import staged, table
+from panelspark.llm.text import discard, staged, table
 
 
 def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
@@ -48,7 +48,7 @@ def paragraphs(docs: DataFrame, reach: int, min_words: int, width: int, bands: i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for first, run in chunks(batch["text"], lower=True):
+            for first, run in chunks(batch["text"], lower=True, most=2 << 20):
                 data = b"\n".join(run)
                 words, at = word_hashes(data)
                 if not len(words):
@@ -116,20 +116,28 @@ def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 def _comparable(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``entries`` with ``size`` (shingles of the node) and ``common`` (those that
-    another node has too), without nodes that have too few of the latter.
+    another node has too), dealt out once more by the node's rarest common shingles.
 
     Where a copied passage begins or ends, a piece mixes it with the text
-    around. Such pieces meet by the thousand without being alike. Lines count
-    for lines and pieces for pieces, as a piece shares all it has with its line.
+    around. Such pieces meet by the thousand without being alike. Two nodes that are
+    alike share at least ``percent`` percent of the shingles of each, so they also
+    share one of the few rarest that remain when one less than that is left out; only
+    nodes that share a band and such a shingle meet. Lines count for lines and pieces
+    for pieces, as a piece shares all it has with its line.
     """
-    shingles = texts.select("node", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle", F.col("node").bitwiseAND(1)).agg(
-        F.min("node").alias("node"), F.max("node").alias("last")
+    kind = F.col("node").bitwiseAND(1).alias("kind")
+    shingles = texts.select("node", kind, F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle", "kind").agg(F.count("*").alias("holders")).where("holders > 1")
+    common = shingles.join(shared, ["shingle", "kind"]).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest")
     )
-    own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
-    sizes = texts.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
-    sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-    return staged(entries.join(sizes.where(f"100 * common >= {percent} * size"), "node"), "passage-comparable")
+    sizes = texts.select("node", F.size("shingles").alias("size")).join(common, "node")
+    sizes = sizes.select("node", "size", F.size("rarest").alias("common"), "rarest")
+    # None are left of a node that has too few common shingles.
+    left = f"greatest(0, int(common - ({percent} * size + 99) div 100 + 1))"
+    sizes = sizes.withColumn("rarest", F.expr(f"slice(rarest.shingle, 1, {left})"))
+    met = entries.join(sizes, "node").select("token", "node", "size", "common", F.explode("rarest").alias("shingle"))
+    return staged(met.withColumn("token", F.xxhash64("token", "shingle")).drop("shingle"), "passage-comparable")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -170,12 +178,12 @@ def repeated_passages(
     """
     bands = tuned_bands(percent / 100, recall)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    found = staged(paragraphs(docs, reach, min_words, width, bands, 2), "passages")
+    cut = staged(paragraphs(docs, reach, min_words, width, bands, 2), "passages")
     # Equal paragraphs are one node, and a node's bands are compared once however
     # often it occurs. From here on only nodes count that several documents hold
     # or that meet others in a band.
     keys = [F.first(F.get("bands", F.lit(k))).alias(f"b{k}") for k in range(bands)]
-    nodes = found.groupBy("node").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated"), *keys)
+    nodes = cut.groupBy("node").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated"), *keys)
     by_token = W.partitionBy("token").orderBy("node")
     marked = staged(
         nodes.select("node", "repeated", F.explode(F.array([f"b{k}" for k in range(bands)])).alias("token"))
@@ -185,9 +193,10 @@ def repeated_passages(
     )
     entries = marked.where("met").select("token", "node")
     found = staged(
-        found.select("doc_id", "start", "end", "node").join(marked.select("node").distinct(), "node", "left_semi"),
+        cut.select("doc_id", "start", "end", "node").join(marked.select("node").distinct(), "node", "left_semi"),
         "passage-places",
     )
+    discard(cut)
     spots = found.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("at")
     )
@@ -199,6 +208,7 @@ def repeated_passages(
         "passage-texts",
     )
     entries = _comparable(entries, texts, percent)
+    discard(marked)
 
     def likely(x, y):
         common = F.least(f"{x}.common", f"{y}.common")  # the most that the two can share
@@ -206,6 +216,8 @@ def repeated_passages(
 
     gap = lambda x, y: F.abs(F.col(f"{x}.size") - F.col(f"{y}.size"))
     groups = linked_groups(entries, likely, likely, gap, lambda pairs: _verified(pairs, texts, width, percent))
+    discard(entries)
+    discard(texts)
     member = found.join(groups, "node", "left").select(
         "doc_id", "start", "end", F.coalesce("component", "node").alias("group_id")
     )

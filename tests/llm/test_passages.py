@@ -64,3 +64,15 @@ def test_empty_table_and_band_tuning(spark):
     for recall in (0.5, 0.9, 0.98):
         b = passages.tuned_bands(0.8, recall)
         assert 1 - (1 - 0.64) ** b >= recall > 1 - (1 - 0.64) ** (b - 1)
+
+
+def test_unlike_lines_of_common_shingles_do_not_meet(spark):
+    # Made up: all lines begin alike, and only neighbours go on alike.
+    from pyspark.sql import functions as F
+
+    sets = [[*range(8), *range(100 + 40 * (i // 2), 130 + 40 * (i // 2)), 10_000 + i] for i in range(60)]
+    texts = spark.createDataFrame([(2 * i, s) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    entries = texts.select(F.lit(7).cast("long").alias("token"), "node")
+    met = passages._comparable(entries, texts, 80)
+    pairs = met.alias("x").join(met.alias("y"), "token").where("x.node < y.node").select("x.node", "y.node").distinct()
+    assert sorted(map(tuple, pairs.collect())) == [(4 * i, 4 * i + 2) for i in range(30)]
