@@ -5,6 +5,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +211,20 @@ def test_top_partners_match_full_pairs(spark):
     assert sorted(map(tuple, top.select(cols).collect())) == sorted(map(tuple, expected.select(cols).collect()))
 
 
+def test_series_with_perfect_partners_meets_no_later_ones(monkeypatch):
+    # Made-up series: all rise alike, so the first partners are as good as any.
+    n, met, correlate = 6000, [], CO._correlate
+    monkeypatch.setattr(CO, "_correlate", lambda *sides: met.append(len(sides[0]) * len(sides[2])) or correlate(*sides))
+    names = [f"e{i:04d}" for i in range(n)]
+    both = {"e": names * 2, "_row": [*range(n)] * 2, "_partner": [False] * n + [True] * n, "vec": [[1.0, 2.0 + i] for i in range(n)] * 2}
+    (found,) = CO._partner_kernel(["e"], 2, 2)(iter([pa.RecordBatch.from_pydict(both)]))
+    best = {}
+    for s, d in zip(found["s0"].to_pylist(), found["d0"].to_pylist()):
+        best.setdefault(s, set()).add(d)
+    assert best == {s: set([d for d in names[:3] if d != s][:2]) for s in names}
+    assert sum(met) < n * n / 2
+
+
 def _b64(text):
     return base64.b64encode(text.encode()).decode()
 
