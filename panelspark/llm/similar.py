@@ -134,14 +134,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     heads = profiles.join(classes, (profiles.doc_id == classes.node) & (profiles.d1 == classes.d1), "left_semi")
     heads = staged(heads.select("doc_id", "n", "prefix", "sketch"), "ngram-heads")
     sketch = [F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(_SKETCH)]
-    prefixes = heads.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
-    repeated = prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
+    # Moved once, to find the n-grams that several documents hold and to pick their entries.
+    prefixes = heads.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token")).repartition("token")
+    entry = F.struct("doc_id", "n", "pos")
+    repeated = prefixes.groupBy("token").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+    repeated = repeated.where("first != last").select("token")
+    met = staged(prefixes.join(repeated, "token"), "ngram-entries")
     shared = staged(
-        prefixes.join(repeated, "token")
-        .join(heads.select("doc_id", *sketch), "doc_id")
+        met.join(heads.select("doc_id", *sketch), "doc_id")
         .select("token", "n", F.col("doc_id").alias("node"), "pos", *[f"s{k}" for k in range(_SKETCH)]),
         "ngram-prefixes",
     )
+    discard(met)
     discard(heads)
 
     groups = linked_groups(
