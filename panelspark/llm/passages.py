@@ -10,10 +10,11 @@ that agree in a band of their MinHash signature are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -115,8 +116,9 @@ def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _comparable(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``entries`` with ``size`` (shingles of the node) and ``common`` (those that
-    another node has too), dealt out once more by the node's rarest common shingles.
+    """``entries`` dealt out once more by the node's rarest common shingles, those that
+    another node has too; with ``size`` (shingles of the node) and ``rest`` (its common
+    shingles from this one on, the rarest first).
 
     Where a copied passage begins or ends, a piece mixes it with the text
     around. Such pieces meet by the thousand without being alike. Two nodes that are
@@ -136,8 +138,20 @@ def _comparable(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     # None are left of a node that has too few common shingles.
     left = f"greatest(0, int(common - ({percent} * size + 99) div 100 + 1))"
     sizes = sizes.withColumn("rarest", F.expr(f"slice(rarest.shingle, 1, {left})"))
-    met = entries.join(sizes, "node").select("token", "node", "size", "common", F.explode("rarest").alias("shingle"))
-    return staged(met.withColumn("token", F.xxhash64("token", "shingle")).drop("shingle"), "passage-comparable")
+    met = entries.join(sizes, "node").select("token", "node", "size", "common", F.posexplode("rarest").alias("place", "shingle"))
+    met = met.select(F.xxhash64("token", "shingle").alias("token"), "node", "size", (F.col("common") - F.col("place")).alias("rest"))
+    return staged(met, "passage-comparable")
+
+
+def _likely(x: str, y: str, percent: int) -> Column:
+    """Whether two entries of ``_comparable`` that share a token can be alike.
+
+    All nodes order their shingles in the same way. So where two meet by the first
+    shingle that they share, they share no more than what either has from there on.
+    Alike nodes pass there, and edited copies of one text mostly pass nowhere.
+    """
+    most = F.least(f"{x}.rest", f"{y}.rest")
+    return 100 * most >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size") - most)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -183,20 +197,29 @@ def repeated_passages(
     # often it occurs. From here on only nodes count that several documents hold
     # or that meet others in a band.
     keys = [F.first(F.get("bands", F.lit(k))).alias(f"b{k}") for k in range(bands)]
-    nodes = cut.groupBy("node").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated"), *keys)
-    by_token = W.partitionBy("token").orderBy("node")
-    marked = staged(
-        nodes.select("node", "repeated", F.explode(F.array([f"b{k}" for k in range(bands)])).alias("token"))
-        .withColumn("met", F.coalesce(F.lag("node").over(by_token), F.lead("node").over(by_token)).isNotNull())
-        .where("met or repeated"),
-        "passage-bands",
+    nodes = staged(
+        cut.groupBy("node").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated"), *keys), "passage-nodes"
     )
-    entries = marked.where("met").select("token", "node")
+    # Few nodes meet others, but all are shuffled to find out: one band at a time, to save disk.
+    by_token = W.partitionBy("token").orderBy("node")
+    neighbour = F.coalesce(F.lag("node").over(by_token), F.lead("node").over(by_token))
+    met = [
+        staged(
+            nodes.select(F.col(f"b{k}").alias("token"), "node")
+            .withColumn("neighbour", neighbour)
+            .where("neighbour IS NOT NULL")
+            .drop("neighbour"),
+            "passage-bands",
+        )
+        for k in range(bands)
+    ]
+    entries = reduce(DataFrame.unionByName, met)
+    counted = entries.select("node").unionByName(nodes.where("repeated").select("node")).distinct()
     found = staged(
-        cut.select("doc_id", "start", "end", "node").join(marked.select("node").distinct(), "node", "left_semi"),
-        "passage-places",
+        cut.select("doc_id", "start", "end", "node").join(counted, "node", "left_semi"), "passage-places"
     )
     discard(cut)
+    discard(nodes)
     spots = found.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("at")
     )
@@ -208,12 +231,10 @@ def repeated_passages(
         "passage-texts",
     )
     entries = _comparable(entries, texts, percent)
-    discard(marked)
-
-    def likely(x, y):
-        common = F.least(f"{x}.common", f"{y}.common")  # the most that the two can share
-        return 100 * common >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size") - common)
+    for band in met:
+        discard(band)
 
+    likely = lambda x, y: _likely(x, y, percent)
     gap = lambda x, y: F.abs(F.col(f"{x}.size") - F.col(f"{y}.size"))
     groups = linked_groups(entries, likely, likely, gap, lambda pairs: _verified(pairs, texts, width, percent))
     discard(entries)

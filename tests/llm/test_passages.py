@@ -76,3 +76,15 @@ def test_unlike_lines_of_common_shingles_do_not_meet(spark):
     met = passages._comparable(entries, texts, 80)
     pairs = met.alias("x").join(met.alias("y"), "token").where("x.node < y.node").select("x.node", "y.node").distinct()
     assert sorted(map(tuple, pairs.collect())) == [(4 * i, 4 * i + 2) for i in range(30)]
+
+
+def test_edited_copies_that_share_too_little_do_not_meet(spark):
+    # Made up: 24 shingles are the same in all sets, six more only in each pair of neighbours.
+    from pyspark.sql import functions as F
+
+    sets = [[*range(24), *range(100 + 6 * (i // 2), 106 + 6 * (i // 2))] for i in range(60)]
+    texts = spark.createDataFrame([(2 * i, s) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    entries = texts.select(F.lit(7).cast("long").alias("token"), "node")
+    met = passages._comparable(entries, texts, 80)
+    pairs = met.alias("x").join(met.alias("y"), "token").where(passages._likely("x", "y", 80) & F.expr("x.node < y.node"))
+    assert sorted(map(tuple, pairs.select("x.node", "y.node").distinct().collect())) == [(4 * i, 4 * i + 2) for i in range(30)]
